@@ -1,0 +1,80 @@
+"""Compare a Spark result with the same report stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = (
+    "bus_stops", "route_stops", "bus_services", "service_frequencies", "drivers", "bus_trips",
+    "fare_cards", "card_rides", "case_reports", "vaccination_reports", "housing_records",
+)
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = duck(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    try:
+        import decimal
+
+        if isinstance(v, decimal.Decimal):
+            return int(v) if v == v.to_integral_value() else float(v)
+    except Exception:
+        pass
+    return v
+
+
+def rows_of_spark(df: DataFrame) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def _key(row: tuple):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def assert_same_rows(df: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
+    names, exp = run_sql(folder, sql)
+    assert list(df.columns) == names, (df.columns, names)
+    got = rows_of_spark(df)
+    assert len(got) == len(exp), (len(got), len(exp))
+    if not ordered:
+        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+    for g, e in zip(got, exp):
+        assert _row_equal(g, e), (g, e)
+
+
+def _row_equal(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None:
+                if x is not y:
+                    return False
+                continue
+            if not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
