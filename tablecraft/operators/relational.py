@@ -93,43 +93,60 @@ def number_within_groups(
     """Add ``name``: 1, 2, ... by ``order_col`` ascending inside each group of equal keys.
 
     Ordinary groups are numbered with ``row_number`` over a window. Groups with more
-    than ``hot_rows`` rows would put all their rows in one task, so they are instead
-    range-partitioned by (keys, order) across many tasks: each task numbers its own
-    slice, and the slice sizes of earlier tasks, a small per-(task, group) table,
-    give the offset added to the local number. The result is the same either way.
+    than ``hot_rows`` rows would put all their rows in one task, so their (numeric)
+    order range is cut into slices numbered in parallel; the sizes of the earlier
+    slices, a small per-(group, slice) table, give the offset added to each local
+    number. The result is the same either way.
     """
     kcols = [f"__g{i}" for i in range(len(keys))]
     keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
-    sizes = keyed.groupBy(*kcols).agg(F.count(F.lit(1)).alias("__size"))
-    hot = sizes.filter(F.col("__size") > hot_rows).select(*kcols)
-    tagged = keyed.join(hot.withColumn("__hot", F.lit(True)), _null_safe(keyed, hot, kcols), "left")
-    tagged = tagged.select(*[keyed[c] for c in keyed.columns], F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot"))
+    hot = (
+        keyed.groupBy(*kcols)
+        .agg(F.count(F.lit(1)).alias("__size"))
+        .filter(F.col("__size") > hot_rows)
+        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
+    )
+    tagged = keyed.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
+        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
+    )
 
     normal = tagged.filter(~F.col("__hot")).drop("__hot")
     w = Window.partitionBy(*kcols).orderBy(F.col(order_col))
-    normal = normal.withColumn(name, F.row_number().over(w))
+    normal = normal.withColumn(name, F.row_number().over(w).cast("int"))
 
+    # Hot groups: cut each group's id range into equal-width slices. The slice of
+    # a row depends only on its own value and the group's bounds, so every
+    # evaluation assigns it to the same slice.
     big = tagged.filter(F.col("__hot")).drop("__hot")
-    parts = big.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sliced = big.repartitionByRange(int(parts), *[F.col(c).asc_nulls_first() for c in kcols], F.col(order_col)).withColumn(
-        "__slice", F.spark_partition_id()
+    slices = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = big.groupBy(*kcols).agg(
+        F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi")
+    ).select(*[F.col(g).alias(f"{g}b") for g in kcols], "__lo", "__hi")
+    width = F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(slices)), F.lit(1))
+    sliced = big.join(bounds, _null_safe(kcols, [f"{g}b" for g in kcols]), "inner").select(
+        *keyed.columns, F.floor((F.col(order_col) - F.col("__lo")) / width).cast("bigint").alias("__slice")
     )
-    wl = Window.partitionBy("__slice", *kcols).orderBy(F.col(order_col))
+    wl = Window.partitionBy(*kcols, "__slice").orderBy(F.col(order_col))
     local = sliced.withColumn("__local", F.row_number().over(wl))
-    slice_sizes = sliced.groupBy("__slice", *kcols).agg(F.count(F.lit(1)).alias("__n"))
     wo = Window.partitionBy(*kcols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sizes.select("__slice", *kcols, F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__offset"))
-    cond = _null_safe(local, offsets, ["__slice"] + kcols)
-    numbered_big = local.join(offsets, cond, "inner").select(
-        *[local[c] for c in keyed.columns], (local["__local"] + offsets["__offset"]).cast("int").alias(name)
+    offsets = (
+        sliced.groupBy(*kcols, "__slice")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select(
+            *[F.col(c).alias(f"{c}o") for c in [*kcols, "__slice"]],
+            F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__offset"),
+        )
+    )
+    on = _null_safe([*kcols, "__slice"], [f"{c}o" for c in [*kcols, "__slice"]])
+    numbered_big = local.join(offsets, on, "inner").select(
+        *keyed.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(name)
     )
-    out = normal.select(*keyed.columns, F.col(name).cast("int").alias(name)).unionByName(numbered_big)
-    return out.drop(*kcols)
+    return normal.unionByName(numbered_big).drop(*kcols)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
     cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
+    for a, b in zip(left_cols, right_cols):
+        term = F.col(a).eqNullSafe(F.col(b))
         cond = term if cond is None else cond & term
     return cond
