@@ -64,16 +64,18 @@ def stop_search(
     route_stops: DataFrame,
     routes: DataFrame,
     frequencies: DataFrame,
-    keywords: Mapping[str, Sequence[str]] = STOP_SEARCH_KEYWORDS,
+    keywords: Mapping[str, Sequence[str]] | None = STOP_SEARCH_KEYWORDS,
     case_sensitive: bool = False,
 ) -> DataFrame:
     """Matching stops with every route through them, route type and frequency band.
 
+    ``keywords=None`` keeps every stop.
+
     The chain of left joins follows the bridge: the route id shown is the one found
     in ``routes``, so a stop without a bridge row, or whose route is unknown, keeps
     one row with a NULL route, type Express and band Low.
     """
-    s = stops.filter(X.any_keyword(keywords, case_sensitive))
+    s = stops.filter(X.any_keyword(keywords, case_sensitive)) if keywords else stops
     rs = route_stops.select(F.col("stop_id").alias("rs_stop"), F.col("route_id").alias("rs_route"))
     sv = routes.select(F.col("route_id").alias("sv_route"), "is_normal")
     fq = frequencies.select(F.col("route_id").alias("fq_route"), "weekday_freq")
