@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
@@ -463,3 +463,78 @@ def trips_without_driver_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def plate_daily_usage_job(spark: SparkSession, folder: str) -> DataFrame:
     return plate_daily_usage(read_table(spark, folder, "bus_trips"))
+
+
+# --- Approximate and sampled reports ------------------------------------------
+
+
+def approx_distinct_riders_per_stop(rides: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct cards boarding at each stop each year.
+
+    A HyperLogLog sketch per (year, stop) is built map-side and merged after the
+    shuffle, so the shuffle carries sketches rather than card ids. With
+    ``lg_config_k=14`` the relative standard error is about 0.8%; small groups
+    are held in the sketch's exact list mode, so counts below a few hundred come
+    back exact.
+    """
+    return rides.groupBy(F.year("ride_date").alias("year"), "board_stop").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("card_id", lg_config_k)).alias("riders")
+    )
+
+
+def approx_trip_minutes_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile trip length per route over closed trips.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per route and returns
+    values that occur among the route's trips, within ``1 / accuracy`` of the rank.
+    """
+    closed = with_trip_minutes(trips.filter(F.col("end_time").isNotNull()))
+    q = F.percentile_approx("transit_minutes", [0.5, 0.9], accuracy)
+    return closed.groupBy("route_id").agg(F.count(F.lit(1)).alias("trip_count"), q.alias("q")).select(
+        "route_id", "trip_count",
+        F.col("q")[0].cast("int").alias("median_minutes"), F.col("q")[1].cast("int").alias("p90_minutes"),
+    )
+
+
+def approx_heavy_hitter_stops(rides: DataFrame, share: float = 0.01) -> DataFrame:
+    """Stops carrying at least ``share`` of a year's boardings plus alightings.
+
+    The stop key space is bounded (a city's stops), so the per-(year, stop)
+    traffic is counted exactly with partial aggregation: each task ships at most
+    one count per stop, and the reported estimates carry no error at all. The
+    year totals come from a window over those few counts.
+    """
+    r = rides.select(F.year("ride_date").alias("year"), F.explode(F.array("board_stop", "alight_stop")).alias("stop_id"))
+    traffic = r.filter(F.col("stop_id").isNotNull()).groupBy("year", "stop_id").agg(
+        F.count(F.lit(1)).alias("traffic_estimate")
+    )
+    total = F.sum("traffic_estimate").over(Window.partitionBy("year"))
+    return traffic.withColumn("total", total).filter(F.col("traffic_estimate") >= F.col("total") * share).select(
+        "year", "stop_id", "traffic_estimate"
+    )
+
+
+def sample_rides_by_year(rides: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample: each ride kept independently with ``fraction``.
+
+    The same rate applies within every year, so each year is sampled at that rate.
+    The per-row draw is seeded per input split, so the same seed over the same
+    input files gives the same sample.
+    """
+    return rides.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def approx_distinct_riders_per_stop_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_riders_per_stop(read_table(spark, folder, "card_rides"))
+
+
+def approx_trip_minutes_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_trip_minutes_quantiles(read_table(spark, folder, "bus_trips"))
+
+
+def approx_heavy_hitter_stops_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_heavy_hitter_stops(read_table(spark, folder, "card_rides"))
+
+
+def sample_rides_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sample_rides_by_year(read_table(spark, folder, "card_rides"))
