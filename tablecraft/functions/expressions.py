@@ -169,3 +169,26 @@ def in_years(d: str | Column, years: Sequence[int]) -> Column:
     if years == list(range(lo, hi + 1)):
         return rng
     return rng & F.year(c).isin(*years)
+
+
+def utc_instant(ts: str | Column) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as a zone-aware timestamp.
+
+    Built from the value's own fields, so the session time zone never enters:
+    differences and watermarks on the result follow wall-clock time exactly.
+    """
+    c = col(ts)
+    return F.make_timestamp_ltz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    return F.unix_micros(utc_instant(end)) - F.unix_micros(utc_instant(start))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The zone-less timestamp truncated to its hour, still zone-less."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -316,7 +316,7 @@ def delay_micros(rides: DataFrame) -> DataFrame:
     Computed on the zone-less values, so no session time zone or daylight-saving
     shift enters the difference.
     """
-    return rides.withColumn("delay_us", F.expr("timestampdiff(MICROSECOND, tap_on_at, received_at)"))
+    return rides.withColumn("delay_us", X.micros_between("tap_on_at", "received_at"))
 
 
 def whole_seconds(micros: Column) -> Column:
