@@ -150,3 +150,69 @@ def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
         term = F.col(a).eqNullSafe(F.col(b))
         cond = term if cond is None else cond & term
     return cond
+
+
+def previous_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    day_col: str,
+    id_col: str,
+    carry: Sequence[str],
+    prefix: str = "prev_",
+    hot_rows: int = 100_000,
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the group.
+
+    Rows are ordered by (``day_col``, ``id_col``); the first row of a group gets
+    NULLs. Ordinary groups use ``lag`` over a window. Groups with more than
+    ``hot_rows`` rows are cut into day-range slices handled by many tasks: each
+    slice takes ``lag`` locally, and its first row takes the last row of the
+    nearest earlier slice, found in a small per-(group, slice) table.
+    """
+    kcols = [f"__g{i}" for i in range(len(keys))]
+    keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
+    hot = (
+        keyed.groupBy(*kcols)
+        .agg(F.count(F.lit(1)).alias("__size"))
+        .filter(F.col("__size") > hot_rows)
+        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
+    )
+    tagged = keyed.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
+        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
+    )
+    order = [F.col(day_col), F.col(id_col)]
+
+    normal = tagged.filter(~F.col("__hot")).drop("__hot")
+    w = Window.partitionBy(*kcols).orderBy(*order)
+    normal = normal.select(*keyed.columns, *[F.lag(c).over(w).alias(prefix + c) for c in carry])
+
+    big = tagged.filter(F.col("__hot")).drop("__hot")
+    slices = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dayn = F.unix_date(F.col(day_col).cast("date"))
+    bounds = big.groupBy(*kcols).agg(F.min(dayn).alias("__lo"), F.max(dayn).alias("__hi")).select(
+        *[F.col(g).alias(f"{g}b") for g in kcols], "__lo", "__hi"
+    )
+    width = F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(slices)), F.lit(1))
+    sliced = big.join(bounds, _null_safe(kcols, [f"{g}b" for g in kcols]), "inner").select(
+        *keyed.columns, F.floor((dayn - F.col("__lo")) / width).cast("bigint").alias("__slice")
+    )
+    wl = Window.partitionBy(*kcols, "__slice").orderBy(*order)
+    local = sliced.select(
+        *keyed.columns, "__slice",
+        F.row_number().over(wl).alias("__pos"),
+        *[F.lag(c).over(wl).alias(prefix + c) for c in carry],
+    )
+    last = sliced.groupBy(*kcols, "__slice").agg(
+        F.max(F.struct(F.col(day_col).alias("d"), F.col(id_col).alias("i"), *[F.col(c) for c in carry])).alias("__last")
+    )
+    ws = Window.partitionBy(*kcols).orderBy("__slice")
+    handover = last.select(
+        *[F.col(g).alias(f"{g}s") for g in kcols],
+        F.col("__slice").alias("__slice_s"),
+        F.lag("__last").over(ws).alias("__before"),
+    )
+    firsts = local.filter(F.col("__pos") == 1).join(
+        handover, _null_safe([*kcols, "__slice"], [*[f"{g}s" for g in kcols], "__slice_s"]), "left"
+    ).select(*keyed.columns, *[F.col(f"__before.{c}").alias(prefix + c) for c in carry])
+    rest = local.filter(F.col("__pos") > 1).select(*keyed.columns, *[F.col(prefix + c) for c in carry])
+    return normal.unionByName(firsts).unionByName(rest).drop(*kcols)

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
-from tablecraft.operators.relational import lowest_per_group, number_within_groups
+from tablecraft.operators.relational import lowest_per_group, number_within_groups, previous_within_groups
 from tablecraft.sources import tables
 from tablecraft.sources.tables import read_table
 
@@ -246,25 +246,23 @@ def owner_address_shapes(sales: DataFrame) -> DataFrame:
 
 
 def repeat_sale_price_change(clean: DataFrame) -> DataFrame:
-    """Each resale with the previous sale of its parcel: price, days since and change."""
-    w = Window.partitionBy("parcel_id").orderBy("sale_day", "unique_id")
-    prev = clean.select(
-        "unique_id",
-        "parcel_id",
-        "sale_day",
-        "sale_price",
-        F.lag("unique_id").over(w).alias("prev_unique_id"),
-        F.lag("sale_day").over(w).alias("prev_day"),
-        F.lag("sale_price").over(w).alias("prev_price"),
+    """Each resale with the previous sale of its parcel: price, days since and change.
+
+    Records of a parcel are ordered by sale day, then id; very large parcels are
+    handled in day-range slices (see ``previous_within_groups``).
+    """
+    prev = previous_within_groups(
+        clean.select("unique_id", "parcel_id", "sale_day", "sale_price"),
+        ["parcel_id"], "sale_day", "unique_id", ["unique_id", "sale_day", "sale_price"],
     )
     return prev.filter(F.col("prev_unique_id").isNotNull()).select(
         "unique_id",
         "parcel_id",
         "prev_unique_id",
-        "prev_day",
-        "prev_price",
-        F.datediff("sale_day", "prev_day").alias("days_between"),
-        X.percentage(F.col("sale_price") - F.col("prev_price"), "prev_price").alias("change_pct"),
+        F.col("prev_sale_day").alias("prev_day"),
+        F.col("prev_sale_price").alias("prev_price"),
+        F.datediff("sale_day", "prev_sale_day").alias("days_between"),
+        X.percentage(F.col("sale_price") - F.col("prev_sale_price"), "prev_sale_price").alias("change_pct"),
     )
 
 

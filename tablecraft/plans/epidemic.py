@@ -145,13 +145,22 @@ def coverage_rows(cases: DataFrame, vaccinations: DataFrame, countries_only: boo
     """Paired rows with the per-location running vaccination total (64-bit).
 
     Rows on one date share one total, NULLs are skipped and the total stays NULL
-    until the first figure. The running sum is taken over per-day subtotals, so
-    a location's window holds one row per date however many reports it has.
+    until the first figure. The per-day subtotal over paired rows equals the
+    number of case rows of that (location, date) times the sum of its vaccination
+    figures, so it comes from two grouped aggregates of the raw panels; the
+    window then runs over one row per location and day, and the pairs themselves
+    are produced by a single join.
     """
-    paired = paired_vaccinations(cases, vaccinations, countries_only)
-    return running_sum(paired, ["location"], "date", "new_vaccinations", "running_vaccinations").select(
-        "continent", "location", "date", "population", "new_vaccinations",
-        F.col("running_vaccinations").cast("bigint").alias("running_vaccinations"),
+    c = (countries(cases) if countries_only else cases).select("continent", "location", "date", "population")
+    v = vaccinations.select("location", "date", X.parse_count("new_vaccinations").alias("new_vaccinations"))
+    pairs = c.join(v, ["location", "date"], "inner")
+    case_n = c.groupBy("location", "date").agg(F.count(F.lit(1)).alias("n"))
+    vacc_s = v.groupBy("location", "date").agg(F.sum("new_vaccinations").alias("s"))
+    daily = case_n.join(vacc_s, ["location", "date"]).select("location", "date", (F.col("n") * F.col("s")).alias("step"))
+    w = Window.partitionBy("location").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.select("location", "date", F.sum("step").over(w).cast("bigint").alias("running_vaccinations"))
+    return pairs.join(totals, ["location", "date"], "left").select(
+        "continent", "location", "date", "population", "new_vaccinations", "running_vaccinations"
     )
 
 

@@ -125,4 +125,17 @@ def test_clean_removes_copies_made_by_fill(spark):
 def test_clean_job_writes_table(spark, sf):
     out = C.clean_housing_records_job(spark, sf, table="cleaned_check")
     assert spark.table("cleaned_check").count() == out.count()
-    assert "sale_date" not in out.columns and F.col is not None
+    assert "sale_date" not in out.columns
+
+
+def test_hot_parcel_previous_sale_matches_window(spark):
+    from tablecraft.operators.relational import previous_within_groups
+
+    base = dt.date(2014, 1, 1)
+    # one parcel holds most sales, with several sales on some days
+    rows = [(i, "HOT" if i % 7 else f"P{i % 5}", base + dt.timedelta(days=(i * 37) % 900), float(i)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string, sale_day date, sale_price double")
+    carry = ["unique_id", "sale_price"]
+    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=50)
+    plain = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=10**9)
+    assert sorted(rows_of_spark(fast), key=repr) == sorted(rows_of_spark(plain), key=repr)
