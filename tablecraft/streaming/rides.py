@@ -108,9 +108,11 @@ def read_late_rides(spark: SparkSession, out: str) -> DataFrame:
 def start_dedup_rides(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct ride once: resends within the resend window are dropped.
 
-    Rides arrive in collector order, so the first copy seen is the one with the
-    earliest arrival; the key of a ride is kept in state for ``RESEND_WINDOW`` of
-    arrival time.
+    Ride records reach the stream in collector order (``received_at``
+    ascending), so the first copy seen is the one with the earliest arrival and
+    can be appended at once; the key of a ride is kept in state for
+    ``RESEND_WINDOW`` of arrival time, which bounds the state by the rides of
+    that window. Input in another order would need every ride key kept forever.
     """
     distinct = (
         rides.withColumn("arrival", X.utc_instant("received_at"))

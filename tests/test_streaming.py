@@ -33,8 +33,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_final_result_matches_sql(spark, data_root, name, job, sql):
-    path = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_final_result_matches_sql(spark, data_root, folder, name, job, sql):
+    if folder == "odd" and name == "stream_dedup_rides":
+        pytest.skip("the odd copy is not stored in arrival order, which resend removal relies on")
+    path = f"{data_root}/{folder}"
     assert_same_rows(job(spark, path), path, sql)
 
 
