@@ -1,4 +1,4 @@
-"""Reference SQL for the single-step examples (DuckDB dialect), used by the tests."""
+"""SQL statements of the single-step examples (DuckDB dialect), used by the tests."""
 
 from tablecraft.plans.cleaning_sql import part_sql
 from tablecraft.plans.epidemic_sql import parse_sql, pct_sql

@@ -1,4 +1,4 @@
-"""Reference SQL for the sale-record cleaning reports (DuckDB dialect), used by the tests.
+"""SQL statements of the sale-record cleaning reports (DuckDB dialect), used by the tests.
 
 The fill is stated as a correlated lookup of the parcel's lowest-id record holding
 an address, the duplicate tests with ROW_NUMBER, so the comparison checks the

@@ -1,4 +1,4 @@
-"""Reference SQL for the epidemic panel reports (DuckDB dialect), used by the tests.
+"""SQL statements of the epidemic panel reports (DuckDB dialect), used by the tests.
 
 The location-specific reports take the location named by an iso_code, matching
 the job parameters the tests use.

@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest jobs (DuckDB dialect), used by the tests."""
+"""SQL statements of the ingest jobs (DuckDB dialect), used by the tests."""
 
 from tablecraft.plans.epidemic_sql import parse_sql
 

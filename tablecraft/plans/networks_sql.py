@@ -1,4 +1,4 @@
-"""Reference SQL for the network reports (DuckDB dialect, recursive queries), used by the tests.
+"""SQL statements of the network reports (DuckDB dialect, recursive queries), used by the tests.
 
 The Spark plans use pointer jumping and label propagation; these walk the links
 one step at a time, capped at the number of links so a cycle cannot run forever.

@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the ride streams (DuckDB dialect), used by the tests."""
+"""SQL statements of the final results of the ride streams (DuckDB dialect), used by the tests."""
 
 _DELAY = "date_diff('microsecond', tap_on_at, received_at)"
 

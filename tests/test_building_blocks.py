@@ -7,7 +7,7 @@ import pytest
 from tablecraft.plans import building_blocks as B
 from tablecraft.plans import building_blocks_sql as S
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 NAMES = [
     "table_scan", "create_typed_table", "insert_select", "drop_table_if_exists", "create_view", "add_column",

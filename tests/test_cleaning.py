@@ -11,7 +11,7 @@ from tablecraft.operators.relational import number_within_groups
 from tablecraft.plans import cleaning as C
 from tablecraft.plans import cleaning_sql as S
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
     ("standardize_sale_date", C.standardize_sale_date_job, S.STANDARDIZE_SALE_DATE_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablecraft.plans import epidemic as E
 from tablecraft.plans import epidemic_sql as S
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 ISO = S.TEST_ISO_CODE
 

@@ -9,7 +9,7 @@ import pytest
 from tablecraft.plans import ingest as I
 from tablecraft.plans import ingest_sql as S
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
     ("load_card_rides", I.load_card_rides_job, S.LOAD_CARD_RIDES_SQL),

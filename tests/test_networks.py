@@ -7,7 +7,7 @@ import pytest
 from tablecraft.plans import networks as N
 from tablecraft.plans import networks_sql as S
 
-from .oracle import assert_same_rows
+from .sql_check import assert_same_rows
 
 CASES = [
     ("card_replacement_chains", N.card_replacement_chains_job, S.CARD_REPLACEMENT_CHAINS_SQL),

@@ -18,7 +18,7 @@ from tablecraft.streaming import rides as sr
 from tablecraft.streaming import rides_sql as S
 from tablecraft.streaming.sources import stream_files
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
     ("stream_busiest_stops", J.stream_busiest_stops_job, transit_sql.BUSIEST_STOPS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablecraft.plans import transit as T
 from tablecraft.plans import transit_sql as S
 
-from .oracle import assert_same_rows, rows_of_spark
+from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
     ("trip_durations", T.trip_durations_job, S.TRIP_DURATIONS_SQL),
