@@ -96,19 +96,16 @@ def number_within_groups(
     than ``hot_rows`` rows would put all their rows in one task, so their (numeric)
     order range is cut into slices numbered in parallel; the sizes of the earlier
     slices, a small per-(group, slice) table, give the offset added to each local
-    number. The result is the same either way.
+    number. Group sizes are checked first; with no hot group the plain window is
+    the whole plan. The result is the same either way.
     """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
+    plain = df.withColumn(name, F.row_number().over(w).cast("int"))
     kcols = [f"__g{i}" for i in range(len(keys))]
     keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
-    hot = (
-        keyed.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("__size"))
-        .filter(F.col("__size") > hot_rows)
-        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
-    )
-    tagged = keyed.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
-        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
-    )
+    tagged = _tag_hot_groups(keyed, kcols, hot_rows)
+    if tagged is None:
+        return plain
 
     normal = tagged.filter(~F.col("__hot")).drop("__hot")
     w = Window.partitionBy(*kcols).orderBy(F.col(order_col))
@@ -144,6 +141,27 @@ def number_within_groups(
     return normal.unionByName(numbered_big).drop(*kcols)
 
 
+def _tag_hot_groups(keyed: DataFrame, kcols: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """Rows tagged ``__hot`` when their group exceeds ``hot_rows``, or None when no group does.
+
+    Group sizes come from one grouped count (combined map-side). Only when a hot
+    group exists is the input checkpointed, so the sliced plan that follows reads
+    it several times without recomputing it.
+    """
+    hot = (
+        keyed.groupBy(*kcols)
+        .agg(F.count(F.lit(1)).alias("__size"))
+        .filter(F.col("__size") > hot_rows)
+        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
+    )
+    if hot.limit(1).count() == 0:
+        return None
+    stored = keyed.checkpoint(eager=True)
+    return stored.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
+        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
+    )
+
+
 def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
     cond = None
     for a, b in zip(left_cols, right_cols):
@@ -167,20 +185,17 @@ def previous_within_groups(
     NULLs. Ordinary groups use ``lag`` over a window. Groups with more than
     ``hot_rows`` rows are cut into day-range slices handled by many tasks: each
     slice takes ``lag`` locally, and its first row takes the last row of the
-    nearest earlier slice, found in a small per-(group, slice) table.
+    nearest earlier slice, found in a small per-(group, slice) table. Group sizes
+    are checked first; with no hot group the plain window is the whole plan.
     """
+    order = [F.col(day_col), F.col(id_col)]
+    wp = Window.partitionBy(*keys).orderBy(*order)
+    plain = df.select("*", *[F.lag(c).over(wp).alias(prefix + c) for c in carry])
     kcols = [f"__g{i}" for i in range(len(keys))]
     keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
-    hot = (
-        keyed.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("__size"))
-        .filter(F.col("__size") > hot_rows)
-        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
-    )
-    tagged = keyed.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
-        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
-    )
-    order = [F.col(day_col), F.col(id_col)]
+    tagged = _tag_hot_groups(keyed, kcols, hot_rows)
+    if tagged is None:
+        return plain
 
     normal = tagged.filter(~F.col("__hot")).drop("__hot")
     w = Window.partitionBy(*kcols).orderBy(*order)
