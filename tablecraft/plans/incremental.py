@@ -70,12 +70,15 @@ def merge_sales(raw_log: DataFrame | None, batch: DataFrame) -> DataFrame:
         raw = batch
         touched = batch.select("parcel_id").distinct()
     else:
-        stored = current_by_parcel(raw_log)
-        moved = stored.join(batch.select("unique_id"), "unique_id", "left_semi").select("parcel_id")
+        # Parcels that held a replaced record in any generation count as touched
+        # too (re-cleaning an extra parcel changes nothing). The log is narrowed
+        # to touched parcels before any per-parcel grouping, so a merge shuffles
+        # only the rows it re-cleans, not the whole history.
+        moved = raw_log.join(batch.select("unique_id"), "unique_id", "left_semi").select("parcel_id")
         touched = batch.select("parcel_id").union(moved).distinct()
-        kept = stored.join(touched, stored["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_semi").join(
-            batch.select("unique_id"), "unique_id", "left_anti"
-        )
+        near = raw_log.join(touched, raw_log["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_semi")
+        stored = current_by_parcel(near)
+        kept = stored.join(batch.select("unique_id"), "unique_id", "left_anti")
         raw = kept.unionByName(batch.select(*stored.columns))
     present = raw.select(F.col("parcel_id").alias("__p")).distinct()
     left = touched.join(present, touched["parcel_id"].eqNullSafe(present["__p"]), "left_anti")
