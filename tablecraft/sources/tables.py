@@ -117,6 +117,18 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def write_bucketed(df: DataFrame, name: str, by: str, buckets: int) -> DataFrame:
+    """Write ``df`` as catalog table ``name`` hashed into ``buckets`` files by ``by``, sorted within.
+
+    Tables stored this way by the same key and bucket count join and group on
+    that key without a shuffle: the rides and the cards of one card id already
+    sit in the same bucket of both tables. Pick ``buckets`` so each bucket file
+    is a few hundred megabytes.
+    """
+    df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(by).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def quote(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 

@@ -51,3 +51,15 @@ def test_cleaning_shuffles_only_for_donors_and_copies(spark, sf):
     # one exchange for the per-parcel donors, one for the copies; the fill join itself broadcasts or
     # shuffles only the rows that lack an address
     assert text.count("Exchange hashpartitioning") <= 3
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf):
+    from tablecraft.sources.tables import write_bucketed
+
+    rides = write_bucketed(read_table(spark, sf, "card_rides"), "rides_by_card", "card_id", 8)
+    cards = write_bucketed(read_table(spark, sf, "fare_cards"), "cards_by_card", "card_id", 8)
+    usage = transit.rides_per_card(cards, rides)
+    plan = _plan(usage)
+    assert "Exchange hashpartitioning" not in plan, plan
+    expected = transit.rides_per_card(read_table(spark, sf, "fare_cards"), read_table(spark, sf, "card_rides"))
+    assert sorted(map(tuple, usage.collect())) == sorted(map(tuple, expected.collect()))
