@@ -507,3 +507,22 @@ def case_report_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_7day_cases_job(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_7day_cases(_cases(spark, folder))
+
+
+def continent_daily_vaccinations(vaccinations: DataFrame) -> DataFrame:
+    """New doses per continent and day, summed over its countries' reports.
+
+    Exact repeat reports are taken once; a report without a parsed daily figure
+    adds nothing. ``reporting_countries`` counts the countries with a figure.
+    """
+    rows = vaccinations.filter(F.col("continent").isNotNull()).distinct().withColumn(
+        "doses", X.parse_count("new_vaccinations")
+    )
+    return rows.groupBy("continent", "date").agg(
+        F.sum("doses").alias("new_vaccinations"),
+        F.count_distinct(F.when(F.col("doses").isNotNull(), F.col("location"))).alias("reporting_countries"),
+    )
+
+
+def continent_daily_vaccinations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return continent_daily_vaccinations(_vaccinations(spark, folder))

@@ -187,3 +187,11 @@ FROM d a JOIN d b ON a.location = b.location
  AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date
 GROUP BY a.location, a.date
 """
+
+CONTINENT_DAILY_VACCINATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM vaccination_reports WHERE continent IS NOT NULL),
+d AS (SELECT continent, date, location, {parse_sql('new_vaccinations')} AS doses FROM r)
+SELECT continent, date, CAST(SUM(doses) AS BIGINT) AS new_vaccinations,
+       CAST(COUNT(DISTINCT location) FILTER (WHERE doses IS NOT NULL) AS BIGINT) AS reporting_countries
+FROM d GROUP BY continent, date
+"""

@@ -538,3 +538,52 @@ def approx_heavy_hitter_stops_job(spark: SparkSession, folder: str) -> DataFrame
 
 def sample_rides_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return sample_rides_by_year(read_table(spark, folder, "card_rides"))
+
+
+# --- Data-quality reports on trips and routes ----------------------------------
+
+
+def overlapping_driver_trips(trips: DataFrame) -> DataFrame:
+    """Trips that start before an earlier trip of the same driver and day has ended.
+
+    Trips sent twice are taken once. Within each (driver, day), trips are ordered
+    by start, end (NULL first), plate and route; ``overlapped_until`` is the
+    latest end among the trips before, and a trip is listed when it starts
+    before that. The window covers one driver's day, so its size is bounded by
+    how many trips a driver makes in a day, not by the table.
+    """
+    t = trips.filter(F.col("driver_id").isNotNull()).distinct()
+    w = (
+        Window.partitionBy("driver_id", "trip_date")
+        .orderBy("start_time", F.col("end_time").asc_nulls_first(), "plate_no", "route_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        t.withColumn("overlapped_until", F.max("end_time").over(w))
+        .filter(F.col("start_time") < F.col("overlapped_until"))
+        .select("driver_id", "trip_date", "plate_no", "route_id", "start_time", "end_time", "overlapped_until")
+    )
+
+
+def route_stop_sequence_gaps(route_stops: DataFrame) -> DataFrame:
+    """Routes whose stop sequence numbers skip values or give one number to several stops."""
+    rows = route_stops.distinct()
+    per_seq = rows.groupBy("route_id", "stop_seq").agg(F.count_distinct("stop_id").alias("stops_at_seq"))
+    per_route = per_seq.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("seq_count"),
+        F.min("stop_seq").alias("first_seq"),
+        F.max("stop_seq").alias("last_seq"),
+        F.count(F.when(F.col("stops_at_seq") > 1, 1)).alias("shared_seqs"),
+    )
+    missing = (F.col("last_seq") - F.col("first_seq") + 1 - F.col("seq_count")).cast("bigint")
+    return per_route.select(
+        "route_id", "first_seq", "last_seq", "seq_count", missing.alias("missing_seqs"), "shared_seqs"
+    ).filter((F.col("missing_seqs") > 0) | (F.col("shared_seqs") > 0))
+
+
+def overlapping_driver_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    return overlapping_driver_trips(read_table(spark, folder, "bus_trips"))
+
+
+def route_stop_sequence_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return route_stop_sequence_gaps(read_table(spark, folder, "route_stops"))

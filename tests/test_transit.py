@@ -33,6 +33,8 @@ CASES = [
     ("unknown_card_rides", T.unknown_card_rides_job, S.UNKNOWN_CARD_RIDES_SQL),
     ("trips_without_driver", T.trips_without_driver_job, S.TRIPS_WITHOUT_DRIVER_SQL),
     ("plate_daily_usage", T.plate_daily_usage_job, S.PLATE_DAILY_USAGE_SQL),
+    ("overlapping_driver_trips", T.overlapping_driver_trips_job, S.OVERLAPPING_DRIVER_TRIPS_SQL),
+    ("route_stop_sequence_gaps", T.route_stop_sequence_gaps_job, S.ROUTE_STOP_SEQUENCE_GAPS_SQL),
 ]
 
 
@@ -92,3 +94,17 @@ def test_sorted_outputs(spark, sf):
     total = uncut.agg(F.sum("traffic_count")).first()[0]
     rides = T.read_table(spark, sf, "card_rides").filter(F.year("ride_date").between(2019, 2021)).count()
     assert total == 2 * rides
+
+
+def test_overlap_small(spark):
+    ts = dt.datetime
+    trips = spark.createDataFrame(
+        [(1, 1, "A", dt.date(2020, 1, 1), ts(2020, 1, 1, 8), ts(2020, 1, 1, 9)),
+         (1, 1, "A", dt.date(2020, 1, 1), ts(2020, 1, 1, 8), ts(2020, 1, 1, 9)),  # sent twice: not an overlap
+         (1, 2, "B", dt.date(2020, 1, 1), ts(2020, 1, 1, 8, 30), ts(2020, 1, 1, 10)),
+         (1, 3, "C", dt.date(2020, 1, 1), ts(2020, 1, 1, 10), ts(2020, 1, 1, 11))],
+        "driver_id bigint, route_id bigint, plate_no string, trip_date date, start_time timestamp_ntz, "
+        "end_time timestamp_ntz",
+    )
+    got = [(r.route_id, r.overlapped_until) for r in T.overlapping_driver_trips(trips).collect()]
+    assert got == [(2, ts(2020, 1, 1, 9))]
