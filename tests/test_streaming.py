@@ -119,3 +119,21 @@ def test_case_and_housing_streams_in_parts(spark, data_root, tmp_path):
     assert_same_rows(se.read_vaccination_coverage(spark, f"{out}/v"), folder, epidemic_sql.VACCINATION_COVERAGE_SQL)
     cleaned = sh.read_clean_housing(spark, f"{out}/h")
     assert _bag(cleaned) == _bag(clean_sales(read_table(spark, folder, "housing_records")))
+
+
+def test_upsert_log_snapshots_keep_reads_exact(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tablecraft.streaming.sinks import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "log"), ["k"], snapshot_every=3)
+    expected = {}
+    for b in range(10):
+        rows = [(k, b * 10 + k) for k in range(b % 4, 6)]
+        for k, v in rows:
+            expected[k] = v
+        log.append(spark.createDataFrame(rows, "k int, v int"), b)
+    log.append(spark.createDataFrame([(5, 95)], "k int, v int"), 9)  # batch 9 replayed
+    got = {r.k: r.v for r in log.latest(spark).collect()}
+    assert got == expected
+    assert spark.read.parquet(str(tmp_path / "log_snapshots")).select(F.max("upto")).first()[0] == 9
