@@ -18,9 +18,14 @@ from tablecraft.streaming import rides as sr
 from tablecraft.streaming.sources import stream_table
 
 
+# Layout version of the streaming state and outputs; raised whenever a job's
+# state or output columns change, so old checkpoints are never resumed by new code.
+STATE_VERSION = 1
+
+
 def job_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    root = shared_dir(spark, "streams", job, tag)
+    root = shared_dir(spark, "streams", f"v{STATE_VERSION}", job, tag)
     return f"{root}/out", f"{root}/checkpoint"
 
 
