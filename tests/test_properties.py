@@ -61,3 +61,27 @@ def test_recode_is_idempotent(spark, values):
     twice = once.select(X.recode("v", {"Y": "Yes", "N": "No"}).alias("v"))
     assert [r[0] for r in once.collect()] == [r[0] for r in twice.collect()]
     assert [r[0] for r in once.collect()] == [{"Y": "Yes", "N": "No"}.get(v, v) for v in values]
+
+
+RECORDS = st.lists(
+    st.tuples(st.sampled_from(["P1", "P2", "P3", None]), st.sampled_from(["A", "B", "C", None])),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(RECORDS)
+def test_fill_properties(spark, records):
+    from tablecraft.plans.cleaning import fill_from_siblings
+
+    rows = [(i, p, a) for i, (p, a) in enumerate(records)]
+    df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string, property_address string")
+    once = fill_from_siblings(df, "parcel_id", "unique_id", "property_address")
+    twice = fill_from_siblings(once, "parcel_id", "unique_id", "property_address")
+    got = {r.unique_id: r.property_address for r in once.collect()}
+    assert len(got) == len(rows) == once.count()
+    assert got == {r.unique_id: r.property_address for r in twice.collect()}
+    for i, p, a in rows:
+        donors = sorted((j, b) for j, q, b in rows if q == p and p is not None and b is not None)
+        want = a if a is not None else (donors[0][1] if donors else None)
+        assert got[i] == want
