@@ -60,3 +60,31 @@ def case_trend_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, window_d
 
 def case_trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return case_trend_forecast(read_table(spark, folder, "case_reports"))
+
+
+def case_trend_backtest(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
+    """Held-out check of the forecast: each country's last ``horizon`` days are hidden.
+
+    The trend is fitted on the days before the cut exactly as the forecast does,
+    projected over the hidden days and compared with what was reported there.
+    ``trend_mae`` is its mean absolute error; ``naive_mae`` that of repeating the
+    fitted window's mean, the baseline a trend has to beat.
+    """
+    daily = daily_cases(cases)
+    last = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("cut"))
+    marked = daily.join(last, "location")
+    train = marked.filter(F.col("day") <= F.col("cut")).select("location", "day", "new_cases")
+    hidden = marked.filter((F.col("day") > F.col("cut")) & F.col("new_cases").isNotNull())
+    fits = fit_trends(train, window_days)
+    scored = hidden.join(fits, "location").withColumn("h", F.datediff("day", "last_day"))
+    line = F.when(F.col("slope").isNull(), F.col("mean")).otherwise(F.col("intercept") + F.col("slope") * F.col("h"))
+    pred = F.greatest(line, F.lit(0.0))
+    return scored.groupBy("location", F.col("last_day").alias("fitted_until")).agg(
+        F.count(F.lit(1)).alias("days_scored"),
+        F.avg(F.abs(pred - F.col("new_cases"))).alias("trend_mae"),
+        F.avg(F.abs(F.col("mean") - F.col("new_cases"))).alias("naive_mae"),
+    )
+
+
+def case_trend_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return case_trend_backtest(read_table(spark, folder, "case_reports"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.plans import cleaning, forecast, pricing
@@ -40,3 +41,26 @@ def test_forecast_matches_direct_fit(spark):
         want = [max(0.0, intercept + slope * h) for h in range(1, 15)]
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
     assert got[0].forecast_date == d0 + dt.timedelta(days=40)
+
+
+def test_backtest_matches_direct_computation(spark):
+    d0 = dt.datetime(2021, 3, 1)
+    rng = np.random.default_rng(5)
+    ys = [float(max(0.0, 200 + 4 * i + rng.normal(0, 5))) for i in range(60)]
+    rows = [("C", "A", d0 + dt.timedelta(days=i), y) for i, y in enumerate(ys)]
+    cases = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, new_cases double")
+    got = forecast.case_trend_backtest(cases).first()
+    train, hidden = ys[:46], ys[46:]
+    fit = train[-28:]
+    slope, intercept = np.polyfit(np.arange(-27, 1), fit, 1)
+    preds = [max(0.0, intercept + slope * h) for h in range(1, 15)]
+    assert got.days_scored == 14
+    assert got.trend_mae == pytest.approx(np.mean(np.abs(np.array(preds) - hidden)), rel=1e-9)
+    assert got.naive_mae == pytest.approx(np.mean(np.abs(np.mean(fit) - np.array(hidden))), rel=1e-9)
+    assert got.trend_mae < got.naive_mae  # a steady rise is what the trend is for
+
+
+def test_backtest_on_tables(spark, sf):
+    out = forecast.case_trend_backtest_job(spark, sf)
+    assert out.filter((F.col("days_scored") < 1) | (F.col("days_scored") > 14)).count() == 0
+    assert out.count() > 0
