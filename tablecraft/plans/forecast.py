@@ -1,14 +1,20 @@
-"""Short-term forecast of each country's daily new cases.
-
-For every country the last ``window_days`` of its daily series are fitted with a
-least-squares line (Spark's ``regr_slope`` / ``regr_intercept`` aggregates, one
-grouped pass), and the line is projected ``horizon`` days past the last report,
-floored at zero. Everything stays in grouped aggregates: no series is collected.
+"""Short-term forecast of each country's daily new cases, chosen by held-out error.
+
+Two simple forecasters are fitted per country on the last ``window_days`` of its
+daily series: a flat level (the window's mean) and a damped trend (the fitted
+line's value at the last day plus a slope whose effect fades by ``DAMPING`` per
+day ahead). Which one a country gets is decided on its own history: both are
+fitted on the window ending ``horizon`` days before the last report and scored
+on those last days; the one with the smaller mean absolute error is refitted on
+the latest window and projected ``horizon`` days ahead, floored at zero.
+
+Everything is grouped aggregates (``regr_slope``, ``regr_intercept``, ``avg``)
+and joins on location; no series is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.plans.epidemic import countries
@@ -16,6 +22,8 @@ from tablecraft.sources.tables import read_table
 
 FORECAST_DAYS = 14
 FIT_WINDOW_DAYS = 28
+# Share of the slope's effect kept from one day ahead to the next.
+DAMPING = 0.8
 
 
 def daily_cases(cases: DataFrame) -> DataFrame:
@@ -25,66 +33,109 @@ def daily_cases(cases: DataFrame) -> DataFrame:
     )
 
 
-def fit_trends(daily: DataFrame, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
-    """Per location: last day, and slope and intercept of new cases against days before it."""
-    last = daily.groupBy("location").agg(F.max("day").alias("last_day"))
-    recent = daily.join(last, "location").withColumn("x", F.datediff("day", "last_day")).filter(
-        (F.col("x") > -window_days) & F.col("new_cases").isNotNull()
-    )
-    return recent.groupBy("location", "last_day").agg(
-        F.regr_slope("new_cases", "x").alias("slope"),
-        F.regr_intercept("new_cases", "x").alias("intercept"),
+def fit_window(daily: DataFrame, ends: DataFrame, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
+    """Per location: mean, slope and line value at ``end`` over the ``window_days`` up to ``end``.
+
+    ``ends`` holds (location, end). Days are numbered relative to ``end``.
+    """
+    rows = daily.join(ends, "location").withColumn("x", F.datediff("day", "end"))
+    recent = rows.filter((F.col("x") > -window_days) & (F.col("x") <= 0) & F.col("new_cases").isNotNull())
+    return recent.groupBy("location", "end").agg(
         F.avg("new_cases").alias("mean"),
-        F.count(F.lit(1)).alias("points"),
+        F.regr_slope("new_cases", "x").alias("slope"),
+        F.regr_intercept("new_cases", "x").alias("level"),
     )
 
 
-def case_trend_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
-    """Forecast rows (location, forecast_date, horizon_day, forecast_new_cases).
+def _damped_steps(h: Column) -> Column:
+    """Sum of DAMPING**i for i = 1..h: how far the slope carries by day h."""
+    phi = F.lit(DAMPING)
+    return phi * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)
 
-    A location with a single point in the window, or a flat one, is projected at
-    its mean.
-    """
-    fits = fit_trends(daily_cases(cases), window_days)
-    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day")
-    line = F.when(F.col("slope").isNull(), F.col("mean")).otherwise(
-        F.col("intercept") + F.col("slope") * F.col("horizon_day")
+
+def _flat(fit_prefix: str = "") -> Column:
+    return F.greatest(F.col(fit_prefix + "mean"), F.lit(0.0))
+
+
+def _trend(h: Column, fit_prefix: str = "") -> Column:
+    slope, level = F.col(fit_prefix + "slope"), F.col(fit_prefix + "level")
+    line = F.when(slope.isNull(), F.col(fit_prefix + "mean")).otherwise(level + slope * _damped_steps(h))
+    return F.greatest(line, F.lit(0.0))
+
+
+def choose_method(daily: DataFrame, asof: DataFrame, horizon: int, window_days: int) -> DataFrame:
+    """Per location, 'trend' or 'flat': whichever scored better on the last ``horizon`` days before ``asof``."""
+    inner_end = asof.select("location", F.date_sub("asof", horizon).alias("end"))
+    fit = fit_window(daily.join(inner_end, "location").filter(F.col("day") <= F.col("end")).drop("end"), inner_end,
+                     window_days)
+    scored = (
+        daily.join(asof, "location")
+        .join(fit, "location")
+        .filter((F.col("day") > F.col("end")) & (F.col("day") <= F.col("asof")) & F.col("new_cases").isNotNull())
+        .withColumn("h", F.datediff("day", "end"))
     )
-    return fits.select("location", "last_day", "slope", "intercept", "mean", h).select(
+    errors = scored.groupBy("location").agg(
+        F.avg(F.abs(_flat() - F.col("new_cases"))).alias("flat_err"),
+        F.avg(F.abs(_trend(F.col("h")) - F.col("new_cases"))).alias("trend_err"),
+    )
+    pick = F.when(F.col("trend_err") < F.col("flat_err"), F.lit("trend")).otherwise(F.lit("flat"))
+    return asof.join(errors, "location", "left").select("location", F.coalesce(pick, F.lit("flat")).alias("method"))
+
+
+def forecast_from(
+    daily: DataFrame, asof: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS
+) -> DataFrame:
+    """Forecast rows for the ``horizon`` days after each location's ``asof`` day, using data up to it."""
+    known = daily.join(asof, "location").filter(F.col("day") <= F.col("asof")).select("location", "day", "new_cases")
+    method = choose_method(known, asof, horizon, window_days)
+    fit = fit_window(known, asof.withColumnRenamed("asof", "end"), window_days)
+    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day")
+    rows = fit.join(method, "location").select("*", h)
+    value = F.when(F.col("method") == "trend", _trend(F.col("horizon_day"))).otherwise(_flat())
+    return rows.select(
         "location",
-        F.date_add("last_day", F.col("horizon_day")).cast("timestamp_ntz").alias("forecast_date"),
+        F.date_add("end", F.col("horizon_day")).alias("day"),
         "horizon_day",
-        F.greatest(line, F.lit(0.0)).alias("forecast_new_cases"),
+        value.alias("forecast_new_cases"),
+        "method",
+        F.col("mean").alias("baseline"),
     )
 
 
-def case_trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return case_trend_forecast(read_table(spark, folder, "case_reports"))
+def case_trend_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
+    """Forecast rows (location, forecast_date, horizon_day, forecast_new_cases, method)."""
+    daily = daily_cases(cases)
+    asof = daily.groupBy("location").agg(F.max("day").alias("asof"))
+    out = forecast_from(daily, asof, horizon, window_days)
+    return out.select(
+        "location", F.col("day").cast("timestamp_ntz").alias("forecast_date"), "horizon_day", "forecast_new_cases",
+        "method",
+    )
 
 
 def case_trend_backtest(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
-    """Held-out check of the forecast: each country's last ``horizon`` days are hidden.
+    """Held-out check of the whole forecast procedure: each country's last ``horizon`` days are hidden.
 
-    The trend is fitted on the days before the cut exactly as the forecast does,
-    projected over the hidden days and compared with what was reported there.
-    ``trend_mae`` is its mean absolute error; ``naive_mae`` that of repeating the
-    fitted window's mean, the baseline a trend has to beat.
+    The forecast (method choice included) is made from the days before the cut
+    and compared with what was reported on the hidden days. ``forecast_mae`` is
+    its mean absolute error; ``naive_mae`` that of repeating the window's mean,
+    the baseline the procedure has to match or beat.
     """
     daily = daily_cases(cases)
-    last = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("cut"))
-    marked = daily.join(last, "location")
-    train = marked.filter(F.col("day") <= F.col("cut")).select("location", "day", "new_cases")
-    hidden = marked.filter((F.col("day") > F.col("cut")) & F.col("new_cases").isNotNull())
-    fits = fit_trends(train, window_days)
-    scored = hidden.join(fits, "location").withColumn("h", F.datediff("day", "last_day"))
-    line = F.when(F.col("slope").isNull(), F.col("mean")).otherwise(F.col("intercept") + F.col("slope") * F.col("h"))
-    pred = F.greatest(line, F.lit(0.0))
-    return scored.groupBy("location", F.col("last_day").alias("fitted_until")).agg(
+    asof = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("asof"))
+    pred = forecast_from(daily, asof, horizon, window_days)
+    actual = daily.filter(F.col("new_cases").isNotNull())
+    scored = pred.join(actual, ["location", "day"])
+    return scored.groupBy("location", "method").agg(
         F.count(F.lit(1)).alias("days_scored"),
-        F.avg(F.abs(pred - F.col("new_cases"))).alias("trend_mae"),
-        F.avg(F.abs(F.col("mean") - F.col("new_cases"))).alias("naive_mae"),
+        F.avg(F.abs(F.col("forecast_new_cases") - F.col("new_cases"))).alias("forecast_mae"),
+        F.avg(F.abs(F.greatest(F.col("baseline"), F.lit(0.0)) - F.col("new_cases"))).alias("naive_mae"),
     )
 
 
+def case_trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return case_trend_forecast(read_table(spark, folder, "case_reports"))
+
+
 def case_trend_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     return case_trend_backtest(read_table(spark, folder, "case_reports"))

@@ -22,25 +22,43 @@ def test_price_model_held_out_error(spark, sf):
     assert err <= 0.30
 
 
+def _damped(h):
+    return sum(forecast.DAMPING ** i for i in range(1, h + 1))
+
+
 def test_forecast_matches_direct_fit(spark):
     d0 = dt.datetime(2021, 3, 1)
     rows = []
     rng = np.random.default_rng(3)
-    for loc, base, step in (("A", 100.0, 2.0), ("B", 50.0, -3.0)):
-        for i in range(40):
+    for loc, base, step in (("A", 100.0, 2.0), ("B", 500.0, -3.0)):
+        for i in range(60):
             rows.append(("C", loc, d0 + dt.timedelta(days=i), float(base + step * i + rng.normal(0, 1))))
-    rows.append(("C", "A", d0 + dt.timedelta(days=39), None))
+    rows.append(("C", "A", d0 + dt.timedelta(days=59), None))
     cases = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, new_cases double")
     got = forecast.case_trend_forecast(cases).orderBy("location", "horizon_day").collect()
-    assert len(got) == 28
+    assert len(got) == 28 and {r.method for r in got} == {"trend"}
     for loc in ("A", "B"):
         ys = [r[3] for r in rows if r[1] == loc and r[3] is not None][-28:]
-        xs = np.arange(-27, 1)
-        slope, intercept = np.polyfit(xs, ys, 1)
+        slope, intercept = np.polyfit(np.arange(-27, 1), ys, 1)
         mine = [r.forecast_new_cases for r in got if r.location == loc]
-        want = [max(0.0, intercept + slope * h) for h in range(1, 15)]
+        want = [max(0.0, intercept + slope * _damped(h)) for h in range(1, 15)]
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
-    assert got[0].forecast_date == d0 + dt.timedelta(days=40)
+    assert got[0].forecast_date == d0 + dt.timedelta(days=60)
+
+
+def test_level_series_forecast_stays_at_level(spark):
+    d0 = dt.datetime(2021, 3, 1)
+    rng = np.random.default_rng(11)
+    ys = [float(50 + rng.normal(0, 10)) for _ in range(60)]
+    cases = spark.createDataFrame(
+        [("C", "F", d0 + dt.timedelta(days=i), y) for i, y in enumerate(ys)],
+        "continent string, location string, date timestamp_ntz, new_cases double",
+    )
+    got = forecast.case_trend_forecast(cases).collect()
+    # whichever method wins on this noise, the forecast stays near the level
+    assert all(abs(r.forecast_new_cases - 50) < 20 for r in got)
+    if got[0].method == "flat":
+        assert all(r.forecast_new_cases == pytest.approx(np.mean(ys[-28:])) for r in got)
 
 
 def test_backtest_matches_direct_computation(spark):
@@ -50,17 +68,19 @@ def test_backtest_matches_direct_computation(spark):
     rows = [("C", "A", d0 + dt.timedelta(days=i), y) for i, y in enumerate(ys)]
     cases = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, new_cases double")
     got = forecast.case_trend_backtest(cases).first()
-    train, hidden = ys[:46], ys[46:]
-    fit = train[-28:]
+    known, hidden = ys[:46], ys[46:]
+    fit = known[-28:]
     slope, intercept = np.polyfit(np.arange(-27, 1), fit, 1)
-    preds = [max(0.0, intercept + slope * h) for h in range(1, 15)]
-    assert got.days_scored == 14
-    assert got.trend_mae == pytest.approx(np.mean(np.abs(np.array(preds) - hidden)), rel=1e-9)
+    preds = [max(0.0, intercept + slope * _damped(h)) for h in range(1, 15)]
+    assert got.method == "trend" and got.days_scored == 14
+    assert got.forecast_mae == pytest.approx(np.mean(np.abs(np.array(preds) - hidden)), rel=1e-9)
     assert got.naive_mae == pytest.approx(np.mean(np.abs(np.mean(fit) - np.array(hidden))), rel=1e-9)
-    assert got.trend_mae < got.naive_mae  # a steady rise is what the trend is for
+    assert got.forecast_mae < got.naive_mae
 
 
 def test_backtest_on_tables(spark, sf):
     out = forecast.case_trend_backtest_job(spark, sf)
     assert out.filter((F.col("days_scored") < 1) | (F.col("days_scored") > 14)).count() == 0
     assert out.count() > 0
+    fc = forecast.case_trend_forecast_job(spark, sf)
+    assert fc.filter(F.col("forecast_new_cases") < 0).count() == 0
