@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablecraft.operators.relational import number_within_groups
 from tablecraft.plans import cleaning as C
