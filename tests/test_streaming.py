@@ -81,6 +81,10 @@ def test_ride_streams_resume_after_stop(spark, data_root, tmp_path):
 
     run()
     partial = sr.read_card_ride_counts(spark, f"{out}/c").agg({"ride_count": "sum"}).first()[0]
+    arrived = spark.read.schema(read_table(spark, f"{data_root}/sf0.01", "card_rides").schema).parquet(landing)
+    # ranks are kept current: after the first wave they equal the batch ranking of what has arrived
+    assert _bag(sr.read_busiest_stops(spark, f"{out}/b")) == _bag(busiest_stops(arrived))
+    assert partial == arrived.count()
     _land_rest(names, 2)
     run()
     full = read_table(spark, f"{data_root}/sf0.01", "card_rides")
