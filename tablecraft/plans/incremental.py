@@ -99,13 +99,35 @@ def clean_touched(raw: DataFrame) -> DataFrame:
 
 
 class SaleRecordStore:
-    """Append-only raw and cleaned sale records under ``root``, merged batch by batch."""
+    """Append-only raw and cleaned sale records under ``root``, merged batch by batch.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every ``snapshot_every`` generations the current rows of both logs are also
+    written as a snapshot; reads start from the newest snapshot and add only the
+    generations after it, so a merge or a read does not scan the whole history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_path = f"{self.root}/raw"
         self.clean_path = f"{self.root}/clean"
+        self.snapshot_every = snapshot_every
+
+    def _view(self, path: str, before: int | None = None) -> DataFrame | None:
+        """Rows with (gen, attempt) as of generation ``before - 1``: newest snapshot plus later generations."""
+        log = read_if_present(self.spark, path)
+        if log is not None and before is not None:
+            log = log.filter(F.col("gen") < before)
+        snaps = read_if_present(self.spark, path + "_snapshots")
+        if snaps is not None and before is not None:
+            snaps = snaps.filter(F.col("upto") < before)
+        upto = None if snaps is None else snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return log
+        base = _latest_attempt(snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "gen"), "gen")
+        if log is None:
+            return base
+        return base.select(*log.columns).unionByName(log.filter(F.col("gen") > upto))
 
     def merge(self, batch: DataFrame, gen: int) -> None:
         """Merge ``batch`` as generation ``gen`` (earlier generations must be lower numbers).
@@ -114,11 +136,9 @@ class SaleRecordStore:
         cleaned rows are computed from that read, so both logs of a generation
         come from one evaluation of the merge.
         """
-        raw_log = read_if_present(self.spark, self.raw_path)
-        if raw_log is not None:
-            raw_log = raw_log.filter(F.col("gen") < gen)
-            if raw_log.limit(1).count() == 0:
-                raw_log = None
+        raw_log = self._view(self.raw_path, before=gen)
+        if raw_log is not None and raw_log.limit(1).count() == 0:
+            raw_log = None
         attempt = uuid.uuid4().hex
         tag = {"gen": F.lit(gen), "attempt": F.lit(attempt)}
         merge_sales(raw_log, batch).withColumns(tag).write.mode("append").partitionBy("gen", "attempt").parquet(
@@ -127,9 +147,15 @@ class SaleRecordStore:
         mine = self.spark.read.parquet(self.raw_path).filter((F.col("gen") == gen) & (F.col("attempt") == attempt))
         cleaned = clean_touched(mine.drop("gen", "attempt"))
         cleaned.withColumns(tag).write.mode("append").partitionBy("gen", "attempt").parquet(self.clean_path)
+        if self.snapshot_every and gen % self.snapshot_every == 0:
+            for path in (self.raw_path, self.clean_path):
+                current = current_by_parcel(self._view(path, before=gen + 1))
+                current.withColumns({"upto": F.lit(gen), "attempt": F.lit(attempt)}).write.mode("append").partitionBy(
+                    "upto", "attempt"
+                ).parquet(path + "_snapshots")
 
     def cleaned(self) -> DataFrame:
-        return current_by_parcel(self.spark.read.parquet(self.clean_path))
+        return current_by_parcel(self._view(self.clean_path))
 
 
 # --- Vaccination coverage -----------------------------------------------------------
