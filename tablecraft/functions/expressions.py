@@ -184,8 +184,19 @@ def utc_instant(ts: str | Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Wall-clock microseconds from ``start`` to ``end`` (zone-less timestamps)."""
-    return F.unix_micros(utc_instant(end)) - F.unix_micros(utc_instant(start))
+    """Wall-clock microseconds from ``start`` to ``end`` (zone-less timestamps).
+
+    Built from differences of the calendar day and the clock fields, so no time
+    zone is involved and no intermediate timestamp is constructed.
+    """
+    s, e = col(start), col(end)
+    seconds = F.extract(F.lit("SECOND"), e) - F.extract(F.lit("SECOND"), s)
+    return (
+        F.datediff(F.to_date(e), F.to_date(s)).cast("long") * F.lit(86_400_000_000)
+        + (F.hour(e) - F.hour(s)).cast("long") * F.lit(3_600_000_000)
+        + (F.minute(e) - F.minute(s)).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def hour_start(ts: str | Column) -> Column:
