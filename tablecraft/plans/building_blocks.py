@@ -18,7 +18,10 @@ from tablecraft.plans.transit import stop_search
 from tablecraft.sources import tables
 from tablecraft.sources.tables import read_table
 
-COUNTRY_DAY_STAGE = "country_day_stage"
+# Each staging example writes its own table, so running one never changes another's result.
+TYPED_STAGE = "country_day_typed"
+APPENDED_STAGE = "country_day_appended"
+RESTAGED_STAGE = "country_day_restaged"
 COUNTRY_DAY_DDL = "location STRING, date TIMESTAMP_NTZ, new_cases DECIMAL(18,0)"
 ROLLUP_VIEW = "rollup_reports"
 
@@ -35,32 +38,33 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder, "housing_records")
 
 
-def _stage_country_days(spark: SparkSession, df: DataFrame) -> None:
-    tables.drop_table_if_exists(spark, COUNTRY_DAY_STAGE)
-    tables.create_typed_table(spark, COUNTRY_DAY_STAGE, COUNTRY_DAY_DDL)
-    tables.insert_select(spark, COUNTRY_DAY_STAGE, df.select("location", "date", "new_cases"))
+def _stage_country_days(spark: SparkSession, table: str, df: DataFrame) -> None:
+    tables.drop_table_if_exists(spark, table)
+    tables.create_typed_table(spark, table, COUNTRY_DAY_DDL)
+    tables.insert_select(spark, table, df.select("location", "date", "new_cases"))
 
 
 def create_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     """An empty table with declared types, then filled with the country reports."""
-    _stage_country_days(spark, _t(spark, folder, "case_reports").filter(F.col("continent").isNotNull()))
-    return spark.table(COUNTRY_DAY_STAGE)
+    _stage_country_days(spark, TYPED_STAGE, _t(spark, folder, "case_reports").filter(F.col("continent").isNotNull()))
+    return spark.table(TYPED_STAGE)
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Two appends by position into one typed table: country rows, then roll-up rows."""
     cases = _t(spark, folder, "case_reports")
-    _stage_country_days(spark, cases.filter(F.col("continent").isNotNull()))
-    tables.insert_select(spark, COUNTRY_DAY_STAGE, cases.filter(F.col("continent").isNull()).select("location", "date", "new_cases"))
-    return spark.table(COUNTRY_DAY_STAGE)
+    _stage_country_days(spark, APPENDED_STAGE, cases.filter(F.col("continent").isNotNull()))
+    rollups = cases.filter(F.col("continent").isNull()).select("location", "date", "new_cases")
+    tables.insert_select(spark, APPENDED_STAGE, rollups)
+    return spark.table(APPENDED_STAGE)
 
 
 def drop_table_if_exists(spark: SparkSession, folder: str) -> DataFrame:
     """Staging run twice: dropping first means the second run does not double the rows."""
     countries = _t(spark, folder, "case_reports").filter(F.col("continent").isNotNull())
-    _stage_country_days(spark, countries)
-    _stage_country_days(spark, countries)
-    return spark.table(COUNTRY_DAY_STAGE)
+    _stage_country_days(spark, RESTAGED_STAGE, countries)
+    _stage_country_days(spark, RESTAGED_STAGE, countries)
+    return spark.table(RESTAGED_STAGE)
 
 
 def create_view(spark: SparkSession, folder: str) -> DataFrame:
