@@ -93,8 +93,8 @@ def number_within_groups(
     """Add ``name``: 1, 2, ... by ``order_col`` ascending inside each group of equal keys.
 
     Ordinary groups are numbered with ``row_number`` over a window. Groups with more
-    than ``hot_rows`` rows would put all their rows in one task, so their (numeric)
-    order range is cut into slices numbered in parallel; the sizes of the earlier
+    than ``hot_rows`` rows would put all their rows in one task, so they are
+    range-partitioned into slices numbered in parallel; the sizes of the earlier
     slices, a small per-(group, slice) table, give the offset added to each local
     number. Group sizes are checked first; with no hot group the plain window is
     the whole plan. The result is the same either way.
@@ -111,18 +111,11 @@ def number_within_groups(
     w = Window.partitionBy(*kcols).orderBy(F.col(order_col))
     normal = normal.withColumn(name, F.row_number().over(w).cast("int"))
 
-    # Hot groups: cut each group's id range into equal-width slices. The slice of
-    # a row depends only on its own value and the group's bounds, so every
-    # evaluation assigns it to the same slice.
+    # Hot groups: range-partition their rows by (keys, order) into roughly equal
+    # slices, one per task, and keep each row's slice number. The slices are
+    # stored once, so the numbering and the slice sizes below see one assignment.
     big = tagged.filter(F.col("__hot")).drop("__hot")
-    slices = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = big.groupBy(*kcols).agg(
-        F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi")
-    ).select(*[F.col(g).alias(f"{g}b") for g in kcols], "__lo", "__hi")
-    width = F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(slices)), F.lit(1))
-    sliced = big.join(bounds, _null_safe(kcols, [f"{g}b" for g in kcols]), "inner").select(
-        *keyed.columns, F.floor((F.col(order_col) - F.col("__lo")) / width).cast("bigint").alias("__slice")
-    )
+    sliced = _slices(big, kcols, [F.col(order_col)])
     wl = Window.partitionBy(*kcols, "__slice").orderBy(F.col(order_col))
     local = sliced.withColumn("__local", F.row_number().over(wl))
     wo = Window.partitionBy(*kcols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -162,6 +155,19 @@ def _tag_hot_groups(keyed: DataFrame, kcols: Sequence[str], hot_rows: int) -> Da
     )
 
 
+def _slices(big: DataFrame, kcols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows of oversized groups with ``__slice``: their range partition by (keys, order).
+
+    Range partitioning samples the sort key, so slices hold similar numbers of
+    rows even when a group's rows crowd into a narrow range of the order value.
+    Slice numbers rise with the sort key within a group. The result is stored
+    with a reliable checkpoint so every later read sees the same assignment.
+    """
+    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = big.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in kcols], *order)
+    return ranged.withColumn("__slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
     cond = None
     for a, b in zip(left_cols, right_cols):
@@ -183,8 +189,8 @@ def previous_within_groups(
 
     Rows are ordered by (``day_col``, ``id_col``); the first row of a group gets
     NULLs. Ordinary groups use ``lag`` over a window. Groups with more than
-    ``hot_rows`` rows are cut into day-range slices handled by many tasks: each
-    slice takes ``lag`` locally, and its first row takes the last row of the
+    ``hot_rows`` rows are range-partitioned into slices handled by many tasks:
+    each slice takes ``lag`` locally, and its first row takes the last row of the
     nearest earlier slice, found in a small per-(group, slice) table. Group sizes
     are checked first; with no hot group the plain window is the whole plan.
     """
@@ -202,15 +208,7 @@ def previous_within_groups(
     normal = normal.select(*keyed.columns, *[F.lag(c).over(w).alias(prefix + c) for c in carry])
 
     big = tagged.filter(F.col("__hot")).drop("__hot")
-    slices = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dayn = F.unix_date(F.col(day_col).cast("date"))
-    bounds = big.groupBy(*kcols).agg(F.min(dayn).alias("__lo"), F.max(dayn).alias("__hi")).select(
-        *[F.col(g).alias(f"{g}b") for g in kcols], "__lo", "__hi"
-    )
-    width = F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(slices)), F.lit(1))
-    sliced = big.join(bounds, _null_safe(kcols, [f"{g}b" for g in kcols]), "inner").select(
-        *keyed.columns, F.floor((dayn - F.col("__lo")) / width).cast("bigint").alias("__slice")
-    )
+    sliced = _slices(big, kcols, order)
     wl = Window.partitionBy(*kcols, "__slice").orderBy(*order)
     local = sliced.select(
         *keyed.columns, "__slice",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.operators.relational import number_within_groups
 from tablecraft.plans import cleaning as C
@@ -138,3 +139,19 @@ def test_hot_parcel_previous_sale_matches_window(spark):
     fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=50)
     plain = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=10**9)
     assert sorted(rows_of_spark(fast), key=repr) == sorted(rows_of_spark(plain), key=repr)
+
+
+def test_hot_parcel_on_one_day_is_split_across_slices(spark):
+    from tablecraft.operators.relational import _slices, previous_within_groups
+
+    base = dt.date(2015, 5, 5)
+    # most of one parcel's sales fall on a single day
+    rows = [(i, "HOT", base if i % 10 else base + dt.timedelta(days=i % 400), float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string, sale_day date, sale_price double")
+    sliced = _slices(df.withColumn("__g0", F.col("parcel_id")), ["__g0"], [F.col("sale_day"), F.col("unique_id")])
+    sizes = [r["count"] for r in sliced.groupBy("__slice").count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 0.6 * len(rows)
+    carry = ["unique_id", "sale_price"]
+    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=50)
+    plain = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=10**9)
+    assert sorted(rows_of_spark(fast), key=repr) == sorted(rows_of_spark(plain), key=repr)
