@@ -1,0 +1 @@
+"""tablecraft: transit, epidemic-panel and sale-record reports as Spark DataFrame jobs."""
