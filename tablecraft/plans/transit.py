@@ -587,3 +587,21 @@ def overlapping_driver_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_stop_sequence_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return route_stop_sequence_gaps(read_table(spark, folder, "route_stops"))
+
+
+def rides_after_expiry(cards: DataFrame, rides: DataFrame) -> DataFrame:
+    """Registered cards used after their expiry date: how many such rides and the first one.
+
+    Rides are first counted per (card, day), so the join with the card list sees
+    one row per card-day, and a heavy rider's rides are combined map-side.
+    """
+    per_day = rides.groupBy("card_id", "ride_date").agg(F.count(F.lit(1)).alias("n"))
+    expiry = cards.filter(F.col("expiry").isNotNull()).select("card_id", "expiry").distinct()
+    late = per_day.join(expiry, "card_id").filter(F.col("ride_date") > F.col("expiry"))
+    return late.groupBy("card_id", "expiry").agg(
+        F.sum("n").cast("bigint").alias("late_rides"), F.min("ride_date").alias("first_late_ride")
+    )
+
+
+def rides_after_expiry_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rides_after_expiry(read_table(spark, folder, "fare_cards"), read_table(spark, folder, "card_rides"))

@@ -35,6 +35,7 @@ CASES = [
     ("plate_daily_usage", T.plate_daily_usage_job, S.PLATE_DAILY_USAGE_SQL),
     ("overlapping_driver_trips", T.overlapping_driver_trips_job, S.OVERLAPPING_DRIVER_TRIPS_SQL),
     ("route_stop_sequence_gaps", T.route_stop_sequence_gaps_job, S.ROUTE_STOP_SEQUENCE_GAPS_SQL),
+    ("rides_after_expiry", T.rides_after_expiry_job, S.RIDES_AFTER_EXPIRY_SQL),
 ]
 
 
