@@ -1,6 +1,7 @@
 """Sale price model trained on cleaned sale records.
 
-A gradient-boosted tree ensemble (Spark MLlib, trained as distributed jobs)
+A random forest (Spark MLlib, trained as distributed jobs; all trees grow level
+by level together, so training makes one pass over the data per tree level)
 learns log price from the record's land use, city, size, age, bedrooms, vacancy
 answer and sale month, plus a least-squares yearly trend so prices can be
 projected past the last training year. Training rows are the cleaned records
@@ -14,7 +15,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +59,9 @@ def fit_price_model(train: DataFrame, seed: int = 7):
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     inputs = [f"{c}_ix" for c in CATEGORIES] + list(NUMBERS) + [f"{c}_missing" for c in NUMBERS]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    gbt = GBTRegressor(labelCol="residual", featuresCol="features", maxIter=40, maxDepth=5, stepSize=0.1,
-                       maxBins=128, seed=seed, lossType="absolute")
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(detrended)
+    forest = RandomForestRegressor(labelCol="residual", featuresCol="features", numTrees=60, maxDepth=10,
+                                   maxBins=128, minInstancesPerNode=2, seed=seed)
+    model = Pipeline(stages=[*indexers, assembler, forest]).fit(detrended)
     return model, trend
 
 
