@@ -63,3 +63,13 @@ def test_bucketed_tables_join_without_shuffle(spark, sf):
     assert "Exchange hashpartitioning" not in plan, plan
     expected = transit.rides_per_card(read_table(spark, sf, "fare_cards"), read_table(spark, sf, "card_rides"))
     assert sorted(map(tuple, usage.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_cleaning_uses_aggregates_not_windows(spark, sf):
+    plan = _plan(cleaning.clean_sales(read_table(spark, sf, "housing_records")))
+    assert "Window" not in plan
+
+
+def test_ranking_limits_groups_before_shuffle(spark, sf):
+    plan = _plan(transit.busiest_stops_job(spark, sf))
+    assert "WindowGroupLimit" in plan
