@@ -103,8 +103,11 @@ def replacement_card_usage(cards: DataFrame, rides: DataFrame) -> DataFrame:
     several times multiplies the new card's count, as grouping the joined rows
     would; the old card's count is never multiplied.
     """
+    # partitioned by card id once: the grouping of the triples and the join on
+    # card id below both use that partitioning, so the triples shuffle once
     triples = (
         cards.filter(F.col("old_card_id").isNotNull())
+        .repartition("card_id")
         .groupBy("card_id", "expiry", "old_card_id")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
