@@ -526,3 +526,44 @@ def continent_daily_vaccinations(vaccinations: DataFrame) -> DataFrame:
 
 def continent_daily_vaccinations_job(spark: SparkSession, folder: str) -> DataFrame:
     return continent_daily_vaccinations(_vaccinations(spark, folder))
+
+
+def continent_vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Running doses per continent and date as a share of the continent's population.
+
+    Each country's running total (from the country coverage) counts from its
+    latest report on or before the date. Instead of looking that up for every
+    country and date, each country's day-to-day increments are summed per
+    continent and day and then accumulated: the running sum of the increments
+    is the sum of the carried-forward totals. Both windows run over calendar
+    days. The total is NULL until some country of the continent has a figure;
+    the population is the sum of its countries' populations.
+    """
+    cov = coverage_rows(cases, vaccinations, countries_only=True).select(
+        "continent", "location", "date", "population", "running_vaccinations"
+    )
+    days = cov.groupBy("continent", "location", "date").agg(F.max("running_vaccinations").alias("running"))
+    wl = Window.partitionBy("continent", "location").orderBy("date")
+    steps = days.select(
+        "continent", "date",
+        (F.coalesce("running", F.lit(0)) - F.coalesce(F.lag("running").over(wl), F.lit(0))).alias("step"),
+        F.col("running").isNotNull().cast("int").alias("has_value"),
+    )
+    per_day = steps.groupBy("continent", "date").agg(F.sum("step").alias("step"), F.max("has_value").alias("has"))
+    wc = Window.partitionBy("continent").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_day.select(
+        "continent", "date",
+        F.when(F.max("has").over(wc) == 1, F.sum("step").over(wc)).cast("bigint").alias("running_vaccinations"),
+    )
+    population = (
+        cov.groupBy("continent", "location").agg(F.max("population").alias("p"))
+        .groupBy("continent").agg(F.sum("p").alias("population"))
+    )
+    return totals.join(population, "continent").select(
+        "continent", "date", "running_vaccinations", "population",
+        X.percentage("running_vaccinations", "population").alias("vaccinated_pct"),
+    )
+
+
+def continent_vaccination_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return continent_vaccination_coverage(_cases(spark, folder), _vaccinations(spark, folder))

@@ -195,3 +195,19 @@ SELECT continent, date, CAST(SUM(doses) AS BIGINT) AS new_vaccinations,
        CAST(COUNT(DISTINCT location) FILTER (WHERE doses IS NOT NULL) AS BIGINT) AS reporting_countries
 FROM d GROUP BY continent, date
 """
+
+CONTINENT_VACCINATION_COVERAGE_SQL = f"""
+WITH cov AS ({_coverage('WHERE c.continent IS NOT NULL')}),
+days AS (SELECT continent, location, date, MAX(running_vaccinations) AS running FROM cov GROUP BY ALL),
+dates AS (SELECT DISTINCT continent, date FROM days),
+latest AS (
+    SELECT d.continent, d.date, k.location, arg_max(k.running, k.date) AS running
+    FROM dates d JOIN days k ON k.continent = d.continent AND k.date <= d.date
+    GROUP BY d.continent, d.date, k.location),
+pop AS (SELECT continent, SUM(p) AS population
+        FROM (SELECT continent, location, MAX(population) AS p FROM cov GROUP BY ALL) GROUP BY continent),
+tot AS (SELECT continent, date, CAST(SUM(running) AS BIGINT) AS running_vaccinations FROM latest GROUP BY ALL)
+SELECT t.continent, t.date, t.running_vaccinations, p.population,
+       {pct_sql('t.running_vaccinations', 'p.population')} AS vaccinated_pct
+FROM tot t JOIN pop p ON t.continent = p.continent
+"""

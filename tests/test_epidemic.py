@@ -40,6 +40,7 @@ CASES = [
     ("case_report_conflicts", E.case_report_conflicts_job, S.CASE_REPORT_CONFLICTS_SQL),
     ("rolling_7day_cases", E.rolling_7day_cases_job, S.ROLLING_7DAY_CASES_SQL),
     ("continent_daily_vaccinations", E.continent_daily_vaccinations_job, S.CONTINENT_DAILY_VACCINATIONS_SQL),
+    ("continent_vaccination_coverage", E.continent_vaccination_coverage_job, S.CONTINENT_VACCINATION_COVERAGE_SQL),
 ]
 
 
