@@ -179,22 +179,23 @@ def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
 def previous_within_groups(
     df: DataFrame,
     keys: Sequence[str],
-    day_col: str,
-    id_col: str,
+    order_col: str,
+    tie_col: str,
     carry: Sequence[str],
     prefix: str = "prev_",
     hot_rows: int = 100_000,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the group.
 
-    Rows are ordered by (``day_col``, ``id_col``); the first row of a group gets
+    Rows are ordered by (``order_col``, ``tie_col``), any orderable columns (a
+    day and an id, a timestamp and an arrival time); the first row of a group gets
     NULLs. Ordinary groups use ``lag`` over a window. Groups with more than
     ``hot_rows`` rows are range-partitioned into slices handled by many tasks:
     each slice takes ``lag`` locally, and its first row takes the last row of the
     nearest earlier slice, found in a small per-(group, slice) table. Group sizes
     are checked first; with no hot group the plain window is the whole plan.
     """
-    order = [F.col(day_col), F.col(id_col)]
+    order = [F.col(order_col), F.col(tie_col)]
     wp = Window.partitionBy(*keys).orderBy(*order)
     plain = df.select("*", *[F.lag(c).over(wp).alias(prefix + c) for c in carry])
     kcols = [f"__g{i}" for i in range(len(keys))]
@@ -216,7 +217,7 @@ def previous_within_groups(
         *[F.lag(c).over(wl).alias(prefix + c) for c in carry],
     )
     last = sliced.groupBy(*kcols, "__slice").agg(
-        F.max(F.struct(F.col(day_col).alias("d"), F.col(id_col).alias("i"), *[F.col(c) for c in carry])).alias("__last")
+        F.max(F.struct(F.col(order_col).alias("d"), F.col(tie_col).alias("i"), *[F.col(c) for c in carry])).alias("__last")
     )
     ws = Window.partitionBy(*kcols).orderBy("__slice")
     handover = last.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
-from tablecraft.operators.relational import top_k_per_group
+from tablecraft.operators.relational import previous_within_groups, top_k_per_group
 from tablecraft.sources.tables import read_table
 
 # Months and year the trip-length report covers.
@@ -608,3 +608,37 @@ def rides_after_expiry(cards: DataFrame, rides: DataFrame) -> DataFrame:
 
 def rides_after_expiry_job(spark: SparkSession, folder: str) -> DataFrame:
     return rides_after_expiry(read_table(spark, folder, "fare_cards"), read_table(spark, folder, "card_rides"))
+
+
+TRANSFER_WINDOW_MINUTES = 60
+
+
+def route_transfers(rides: DataFrame, window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
+    """Transfers between route pairs per year.
+
+    A ride is a transfer when the same card's previous ride (by tap-on time,
+    resends removed) was on another route, alighted at the stop this ride boards
+    at, and was tapped on at most ``window_minutes`` earlier. The previous ride
+    is found per card with ``previous_within_groups``, which spreads a very busy
+    card over several tasks.
+    """
+    distinct = rides.groupBy(*[c for c in rides.columns if c != "received_at"]).agg(
+        F.min("received_at").alias("received_at")
+    )
+    slim = distinct.select("card_id", "tap_on_at", "received_at", "route_id", "board_stop", "alight_stop", "ride_date")
+    prev = previous_within_groups(
+        slim, ["card_id"], "tap_on_at", "received_at", ["tap_on_at", "route_id", "alight_stop"]
+    )
+    gap = X.micros_between("prev_tap_on_at", "tap_on_at")
+    hop = prev.filter(
+        (F.col("prev_route_id") != F.col("route_id"))
+        & (F.col("prev_alight_stop") == F.col("board_stop"))
+        & (gap <= F.lit(window_minutes * 60_000_000))
+    )
+    return hop.groupBy(
+        F.year("ride_date").alias("year"), F.col("prev_route_id").alias("from_route"), F.col("route_id").alias("to_route")
+    ).agg(F.count(F.lit(1)).alias("transfers"))
+
+
+def route_transfers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return route_transfers(read_table(spark, folder, "card_rides"))

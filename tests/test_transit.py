@@ -36,6 +36,7 @@ CASES = [
     ("overlapping_driver_trips", T.overlapping_driver_trips_job, S.OVERLAPPING_DRIVER_TRIPS_SQL),
     ("route_stop_sequence_gaps", T.route_stop_sequence_gaps_job, S.ROUTE_STOP_SEQUENCE_GAPS_SQL),
     ("rides_after_expiry", T.rides_after_expiry_job, S.RIDES_AFTER_EXPIRY_SQL),
+    ("route_transfers", T.route_transfers_job, S.ROUTE_TRANSFERS_SQL),
 ]
 
 
