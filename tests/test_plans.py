@@ -19,6 +19,8 @@ JOBS = [
     cleaning.fill_property_address_job, cleaning.find_duplicate_sales_job, cleaning.remove_duplicate_sales_job,
     cleaning.duplicate_groups_summary_job, cleaning.null_address_report_job, cleaning.repeat_sale_price_change_job,
     building_blocks.join_self_unequal, building_blocks.correlated_count,
+    transit.route_transfers_job, transit.rides_after_expiry_job, transit.overlapping_driver_trips_job,
+    epidemic.continent_vaccination_coverage_job, epidemic.continent_daily_vaccinations_job,
 ]
 
 
