@@ -642,3 +642,23 @@ def route_transfers(rides: DataFrame, window_minutes: int = TRANSFER_WINDOW_MINU
 
 def route_transfers_job(spark: SparkSession, folder: str) -> DataFrame:
     return route_transfers(read_table(spark, folder, "card_rides"))
+
+
+def stop_hourly_profile(rides: DataFrame) -> DataFrame:
+    """Boardings per stop by weekday (1 = Monday) and hour of tap-on, with the average per such day.
+
+    ``avg_boardings`` divides by the number of distinct ride dates falling on
+    that weekday anywhere in the rides, a small per-weekday table.
+    """
+    weekday = ((F.dayofweek("ride_date") + 5) % 7 + 1).alias("weekday")
+    counts = rides.groupBy("board_stop", weekday, F.hour("tap_on_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("boardings")
+    )
+    days = rides.select("ride_date").distinct().groupBy(weekday).agg(F.count(F.lit(1)).alias("days"))
+    return counts.join(days, "weekday").select(
+        "board_stop", "weekday", "hour", "boardings", (F.col("boardings") / F.col("days")).alias("avg_boardings")
+    )
+
+
+def stop_hourly_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stop_hourly_profile(read_table(spark, folder, "card_rides"))

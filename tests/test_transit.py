@@ -37,6 +37,7 @@ CASES = [
     ("route_stop_sequence_gaps", T.route_stop_sequence_gaps_job, S.ROUTE_STOP_SEQUENCE_GAPS_SQL),
     ("rides_after_expiry", T.rides_after_expiry_job, S.RIDES_AFTER_EXPIRY_SQL),
     ("route_transfers", T.route_transfers_job, S.ROUTE_TRANSFERS_SQL),
+    ("stop_hourly_profile", T.stop_hourly_profile_job, S.STOP_HOURLY_PROFILE_SQL),
 ]
 
 
