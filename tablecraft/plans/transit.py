@@ -662,3 +662,29 @@ def stop_hourly_profile(rides: DataFrame) -> DataFrame:
 
 def stop_hourly_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return stop_hourly_profile(read_table(spark, folder, "card_rides"))
+
+
+MIN_REST_MINUTES = 10
+
+
+def driver_rest_gaps(trips: DataFrame, min_rest_minutes: float = MIN_REST_MINUTES) -> DataFrame:
+    """Trips that start less than ``min_rest_minutes`` after the driver's previous trip ended.
+
+    Trips sent twice are taken once; a driver's trips are ordered by start, then
+    end (NULL first). ``rest_minutes`` is the wall-clock time from the previous
+    trip's end to this start, negative when they overlap; a previous trip without
+    an end gives no row. The previous trip is found per driver with
+    ``previous_within_groups``, which spreads a very busy driver over tasks.
+    """
+    t = trips.filter(F.col("driver_id").isNotNull()).distinct()
+    prev = previous_within_groups(t, ["driver_id"], "start_time", "end_time", ["end_time"])
+    rest = X.micros_between("prev_end_time", "start_time") / F.lit(60_000_000.0)
+    return (
+        prev.withColumn("rest_minutes", rest)
+        .filter(F.col("rest_minutes") < F.lit(float(min_rest_minutes)))
+        .select("driver_id", "trip_date", "route_id", "plate_no", "start_time", "prev_end_time", "rest_minutes")
+    )
+
+
+def driver_rest_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return driver_rest_gaps(read_table(spark, folder, "bus_trips"))

@@ -38,6 +38,7 @@ CASES = [
     ("rides_after_expiry", T.rides_after_expiry_job, S.RIDES_AFTER_EXPIRY_SQL),
     ("route_transfers", T.route_transfers_job, S.ROUTE_TRANSFERS_SQL),
     ("stop_hourly_profile", T.stop_hourly_profile_job, S.STOP_HOURLY_PROFILE_SQL),
+    ("driver_rest_gaps", T.driver_rest_gaps_job, S.DRIVER_REST_GAPS_SQL),
 ]
 
 
@@ -111,3 +112,24 @@ def test_overlap_small(spark):
     )
     got = [(r.route_id, r.overlapped_until) for r in T.overlapping_driver_trips(trips).collect()]
     assert got == [(2, ts(2020, 1, 1, 9))]
+
+
+def test_busy_driver_previous_trip_sliced_matches_window(spark):
+    from tablecraft.operators.relational import previous_within_groups
+
+    base = dt.datetime(2020, 1, 1, 6)
+    rows = []
+    for i in range(1200):
+        start = base + dt.timedelta(minutes=7 * (i // 3))  # three trips share each start time
+        end = None if i % 11 == 0 else start + dt.timedelta(minutes=5 + i % 4)
+        rows.append((1 if i % 20 else 2, start, end, f"P{i}"))
+    df = spark.createDataFrame(rows, "driver_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, plate_no string")
+    fast = previous_within_groups(df, ["driver_id"], "start_time", "end_time", ["end_time"], hot_rows=50)
+    plain = previous_within_groups(df, ["driver_id"], "start_time", "end_time", ["end_time"], hot_rows=10**9)
+    key = lambda r: (r.driver_id, r.start_time, r.end_time is not None, r.end_time or base, r.prev_end_time or base)
+    fast_rows = sorted(fast.collect(), key=key)
+    plain_rows = sorted(plain.collect(), key=key)
+    # ties on (start, end) make the previous row's other columns arbitrary; its end is what is compared
+    assert [(r.driver_id, r.start_time, r.end_time, r.prev_end_time) for r in fast_rows] == [
+        (r.driver_id, r.start_time, r.end_time, r.prev_end_time) for r in plain_rows
+    ]
