@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
@@ -376,3 +376,42 @@ def repeat_sale_price_change_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles_by_city(clean_sales(_sales(spark, folder)))
+
+
+# Days in an average quarter, to express growth per quarter.
+QUARTER_DAYS = 365.25 / 4
+# Resales held less than this long are left out of the price index: a change
+# over a few days says little about a quarter's growth and mostly reflects
+# nominal transfers.
+MIN_HOLD_DAYS = 90
+
+
+def parcel_price_index(clean: DataFrame) -> DataFrame:
+    """Repeat-sales price index per property city and quarter.
+
+    Each resale of a parcel (after the previous cleaned sale of that parcel)
+    with both prices positive and at least ``MIN_HOLD_DAYS`` between them gives
+    the log price change per quarter elapsed. Per city and quarter of the later sale, the median of
+    those is the quarter's growth; the index chains the growths over the city's
+    quarters from a base of 100 just before its first quarter with resales. Only resales enter, so a parcel's own features
+    cancel out of each pair. Windows run per city over its quarters.
+    """
+    sales = clean.select(
+        "unique_id", "parcel_id", "sale_day", "sale_price", F.trim("property_city").alias("city")
+    )
+    prev = previous_within_groups(sales, ["parcel_id"], "sale_day", "unique_id", ["sale_day", "sale_price"])
+    days = F.datediff("sale_day", "prev_sale_day")
+    pairs = prev.filter((F.col("sale_price") > 0) & (F.col("prev_sale_price") > 0) & (days >= MIN_HOLD_DAYS)).select(
+        "city",
+        F.trunc("sale_day", "quarter").alias("quarter"),
+        (F.log(F.col("sale_price") / F.col("prev_sale_price")) * F.lit(QUARTER_DAYS) / days).alias("growth"),
+    )
+    per_quarter = pairs.groupBy("city", "quarter").agg(
+        F.count(F.lit(1)).alias("pairs"), F.median("growth").alias("quarterly_growth")
+    )
+    w = Window.partitionBy("city").orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_quarter.withColumn("price_index", F.lit(100.0) * F.exp(F.sum("quarterly_growth").over(w)))
+
+
+def parcel_price_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return parcel_price_index(clean_sales(_sales(spark, folder)))

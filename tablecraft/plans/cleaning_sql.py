@@ -178,3 +178,19 @@ SELECT unique_id, parcel_id, prev_unique_id, prev_day, prev_price,
        (sale_price - prev_price) / NULLIF(prev_price, 0) * 100 AS change_pct
 FROM l WHERE prev_unique_id IS NOT NULL
 """
+
+PARCEL_PRICE_INDEX_SQL = f"""
+WITH c AS ({CLEAN_HOUSING_RECORDS_SQL}),
+p AS (SELECT trim(property_city) AS city, sale_day, sale_price,
+             lag(sale_day) OVER w AS prev_day, lag(sale_price) OVER w AS prev_price
+      FROM c WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_day, unique_id)),
+g AS (SELECT city, CAST(date_trunc('quarter', sale_day) AS DATE) AS quarter,
+             ln(sale_price / prev_price) * (365.25 / 4) / date_diff('day', prev_day, sale_day) AS growth
+      FROM p WHERE sale_price > 0 AND prev_price > 0 AND date_diff('day', prev_day, sale_day) >= 90),
+q AS (SELECT city, quarter, CAST(COUNT(*) AS BIGINT) AS pairs, median(growth) AS quarterly_growth
+      FROM g GROUP BY city, quarter)
+SELECT city, quarter, pairs, quarterly_growth,
+       100.0 * exp(SUM(quarterly_growth) OVER (PARTITION BY city ORDER BY quarter
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index
+FROM q
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("null_address_report", C.null_address_report_job, S.NULL_ADDRESS_REPORT_SQL),
     ("owner_address_shapes", C.owner_address_shapes_job, S.OWNER_ADDRESS_SHAPES_SQL),
     ("repeat_sale_price_change", C.repeat_sale_price_change_job, S.REPEAT_SALE_PRICE_CHANGE_SQL),
+    ("parcel_price_index", C.parcel_price_index_job, S.PARCEL_PRICE_INDEX_SQL),
 ]
 
 
