@@ -391,17 +391,19 @@ def parcel_price_index(clean: DataFrame) -> DataFrame:
 
     Each resale of a parcel (after the previous cleaned sale of that parcel)
     with both prices positive and at least ``MIN_HOLD_DAYS`` between them gives
-    the log price change per quarter elapsed. Per city and quarter of the later sale, the median of
-    those is the quarter's growth; the index chains the growths over the city's
-    quarters from a base of 100 just before its first quarter with resales. Only resales enter, so a parcel's own features
-    cancel out of each pair. Windows run per city over its quarters.
+    the log price change per quarter elapsed. Per city and quarter of the later
+    sale, the median of those is the quarter's growth; the index chains the
+    growths over the city's quarters from a base of 100 just before its first
+    quarter with resales. Only resales enter, so a parcel's own features cancel
+    out of each pair. Windows run per city over its quarters.
     """
     sales = clean.select(
         "unique_id", "parcel_id", "sale_day", "sale_price", F.trim("property_city").alias("city")
     )
     prev = previous_within_groups(sales, ["parcel_id"], "sale_day", "unique_id", ["sale_day", "sale_price"])
     days = F.datediff("sale_day", "prev_sale_day")
-    pairs = prev.filter((F.col("sale_price") > 0) & (F.col("prev_sale_price") > 0) & (days >= MIN_HOLD_DAYS)).select(
+    held = (F.col("sale_price") > 0) & (F.col("prev_sale_price") > 0) & (days >= MIN_HOLD_DAYS)
+    pairs = prev.filter(held).select(
         "city",
         F.trunc("sale_day", "quarter").alias("quarter"),
         (F.log(F.col("sale_price") / F.col("prev_sale_price")) * F.lit(QUARTER_DAYS) / days).alias("growth"),
