@@ -21,6 +21,7 @@ JOBS = [
     building_blocks.join_self_unequal, building_blocks.correlated_count,
     transit.route_transfers_job, transit.rides_after_expiry_job, transit.overlapping_driver_trips_job,
     epidemic.continent_vaccination_coverage_job, epidemic.continent_daily_vaccinations_job,
+    cleaning.parcel_price_index_job, transit.driver_rest_gaps_job, transit.stop_hourly_profile_job,
 ]
 
 
