@@ -196,22 +196,28 @@ def stage_coverage(
 # analysed again on every read, so it reflects the source tables as they are
 # then; the sources are substituted as relation references.
 COVERAGE_VIEW_SPARK_SQL = """
-WITH paired AS (
-    SELECT c.continent, c.location, c.date, c.population,
-           CASE WHEN trim(v.new_vaccinations) RLIKE '^-?[0-9]+$'
-                THEN try_cast(trim(v.new_vaccinations) AS BIGINT) END AS new_vaccinations
-    FROM {cases} c JOIN {vaccinations} v ON c.location = v.location AND c.date = v.date
-    WHERE c.continent IS NOT NULL),
+WITH cases AS (
+    SELECT continent, location, date, population FROM {cases} WHERE continent IS NOT NULL),
+doses AS (
+    SELECT location, date,
+           CASE WHEN trim(new_vaccinations) RLIKE '^-?[0-9]+$'
+                THEN try_cast(trim(new_vaccinations) AS BIGINT) END AS new_vaccinations
+    FROM {vaccinations}),
 daily AS (
-    SELECT location, date, SUM(new_vaccinations) AS step FROM paired GROUP BY location, date),
+    SELECT c.location, c.date, c.n * v.s AS step
+    FROM (SELECT location, date, COUNT(*) AS n FROM cases GROUP BY location, date) c
+    JOIN (SELECT location, date, SUM(new_vaccinations) AS s FROM doses GROUP BY location, date) v
+      ON c.location = v.location AND c.date = v.date),
 running AS (
     SELECT location, date,
            CAST(SUM(step) OVER (PARTITION BY location ORDER BY date
                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
                AS running_vaccinations
     FROM daily)
-SELECT p.continent, p.location, p.date, p.population, p.new_vaccinations, r.running_vaccinations
-FROM paired p JOIN running r ON p.location = r.location AND p.date = r.date
+SELECT c.continent, c.location, c.date, c.population, d.new_vaccinations, r.running_vaccinations
+FROM cases c
+JOIN doses d ON c.location = d.location AND c.date = d.date
+LEFT JOIN running r ON c.location = r.location AND c.date = r.date
 """
 
 
