@@ -34,3 +34,18 @@ def test_long_chain_and_cycle(spark):
     rides = spark.createDataFrame([(40,), (1,), (99,), (60,)], "card_id bigint")
     totals = {r.root_card_id: tuple(r)[1:] for r in N.chain_ride_totals(cards, rides).collect()}
     assert totals == {1: (40, 2, 40), 99: (2, 1, 50)}
+
+
+def test_long_route_chain_components_and_reach(spark):
+    # routes 1..30 in a line: route r shares stop 100 + r with route r + 1; route 50 stands alone
+    rows = []
+    for r in range(1, 31):
+        rows += [(100 + r - 1, r), (100 + r, r)]
+    rows += [(999, 50), (998, 50)]
+    bridge = spark.createDataFrame(rows, "stop_id bigint, route_id bigint")
+    comps = {r.route_id: (r.component_id, r.component_size) for r in N.route_connectivity_components(bridge).collect()}
+    assert all(comps[r] == (1, 30) for r in range(1, 31)) and comps[50] == (50, 1)
+    reach = {r.stop_id: r.routes_needed for r in N.stop_transfer_reach(bridge, origin=100).collect()}
+    # stop 100 is on route 1 only; each later stop needs one more route
+    assert reach[100] == 0 and reach[101] == 1 and reach[102] == 2 and reach[130] == 30
+    assert 999 not in reach
