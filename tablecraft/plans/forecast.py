@@ -1,4 +1,4 @@
-"""Short-term forecast of each country's daily new cases, chosen by held-out error.
+"""Short-term forecasts of each country's daily new cases and doses, chosen by held-out error.
 
 Two simple forecasters are fitted per country on the last ``window_days`` of its
 daily series: a flat level (the window's mean) and a damped trend (the fitted
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.expressions import parse_count
 from tablecraft.plans.epidemic import countries
 from tablecraft.sources.tables import read_table
 
@@ -139,3 +140,31 @@ def case_trend_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_trend_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     return case_trend_backtest(read_table(spark, folder, "case_reports"))
+
+
+def daily_doses(vaccinations: DataFrame) -> DataFrame:
+    """One row per (country, calendar day) with the day's parsed doses (exact repeats taken once).
+
+    Named like the case series (``new_cases``) so the same forecasting steps apply.
+    """
+    rows = vaccinations.filter(F.col("continent").isNotNull()).distinct()
+    return rows.groupBy("location", F.to_date("date").alias("day")).agg(
+        F.sum(parse_count("new_vaccinations")).cast("double").alias("new_cases")
+    )
+
+
+def vaccination_dose_forecast(
+    vaccinations: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS
+) -> DataFrame:
+    """Forecast of daily doses per country for ``horizon`` days, chosen like the case forecast."""
+    daily = daily_doses(vaccinations)
+    asof = daily.groupBy("location").agg(F.max("day").alias("asof"))
+    out = forecast_from(daily, asof, horizon, window_days)
+    return out.select(
+        "location", F.col("day").cast("timestamp_ntz").alias("forecast_date"), "horizon_day",
+        F.col("forecast_new_cases").alias("forecast_doses"), "method",
+    )
+
+
+def vaccination_dose_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return vaccination_dose_forecast(read_table(spark, folder, "vaccination_reports"))

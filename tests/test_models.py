@@ -84,3 +84,23 @@ def test_backtest_on_tables(spark, sf):
     assert out.count() > 0
     fc = forecast.case_trend_forecast_job(spark, sf)
     assert fc.filter(F.col("forecast_new_cases") < 0).count() == 0
+
+
+def test_dose_forecast_uses_case_procedure(spark):
+    d0 = dt.datetime(2021, 3, 1)
+    rows = [("X", "C", "A", d0 + dt.timedelta(days=i), None, str(1000 + 20 * i)) for i in range(60)]
+    rows.append(rows[10])  # an exact repeat report: taken once
+    vacc = spark.createDataFrame(
+        rows, "iso_code string, continent string, location string, date timestamp_ntz, "
+        "total_vaccinations string, new_vaccinations string",
+    )
+    got = forecast.vaccination_dose_forecast(vacc).orderBy("horizon_day").collect()
+    assert len(got) == 14 and got[0].method == "trend"
+    ys = [1000.0 + 20 * i for i in range(32, 60)]
+    slope, intercept = np.polyfit(np.arange(-27, 1), ys, 1)
+    assert got[0].forecast_doses == pytest.approx(intercept + slope * _damped(1), rel=1e-9)
+
+
+def test_dose_forecast_on_tables(spark, sf):
+    out = forecast.vaccination_dose_forecast_job(spark, sf)
+    assert out.count() > 0 and out.filter(F.col("forecast_doses") < 0).count() == 0
