@@ -688,3 +688,23 @@ def driver_rest_gaps(trips: DataFrame, min_rest_minutes: float = MIN_REST_MINUTE
 
 def driver_rest_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return driver_rest_gaps(read_table(spark, folder, "bus_trips"))
+
+
+def plate_idle_gaps(trips: DataFrame) -> DataFrame:
+    """Idle time of each bus plate between consecutive trips of a day.
+
+    Trips sent twice are taken once; a plate's trips of a day are ordered by
+    start, then end (NULL first). ``idle_minutes`` runs from the previous trip's
+    end to this start; a previous trip without an end gives no row, and
+    overlapping trips give a negative gap.
+    """
+    t = trips.distinct()
+    prev = previous_within_groups(t, ["plate_no", "trip_date"], "start_time", "end_time", ["end_time"])
+    idle = X.micros_between("prev_end_time", "start_time") / F.lit(60_000_000.0)
+    return prev.filter(F.col("prev_end_time").isNotNull()).select(
+        "plate_no", "trip_date", "route_id", "start_time", "prev_end_time", idle.alias("idle_minutes")
+    )
+
+
+def plate_idle_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return plate_idle_gaps(read_table(spark, folder, "bus_trips"))

@@ -39,6 +39,7 @@ CASES = [
     ("route_transfers", T.route_transfers_job, S.ROUTE_TRANSFERS_SQL),
     ("stop_hourly_profile", T.stop_hourly_profile_job, S.STOP_HOURLY_PROFILE_SQL),
     ("driver_rest_gaps", T.driver_rest_gaps_job, S.DRIVER_REST_GAPS_SQL),
+    ("plate_idle_gaps", T.plate_idle_gaps_job, S.PLATE_IDLE_GAPS_SQL),
 ]
 
 
