@@ -573,3 +573,37 @@ def continent_vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) ->
 
 def continent_vaccination_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return continent_vaccination_coverage(_cases(spark, folder), _vaccinations(spark, folder))
+
+
+ANOMALY_WINDOW_DAYS = 28
+ANOMALY_SIGMAS = 4.0
+
+
+def location_case_anomalies(
+    cases: DataFrame, window_days: int = ANOMALY_WINDOW_DAYS, sigmas: float = ANOMALY_SIGMAS
+) -> DataFrame:
+    """Country days whose new cases lie more than ``sigmas`` standard deviations from the previous days.
+
+    Reports are summed per (country, day); each day is compared with the mean and
+    sample standard deviation of the country's days in the ``window_days``
+    before it (at least two, with some spread). A window over the day number per
+    country keeps the work bounded by the calendar.
+    """
+    daily = countries(cases).groupBy("location", F.to_date("date").alias("day")).agg(
+        F.sum("new_cases").alias("new_cases")
+    ).filter(F.col("new_cases").isNotNull())
+    w = Window.partitionBy("location").orderBy(F.unix_date("day")).rangeBetween(-window_days, -1)
+    scored = daily.select(
+        "location", "day", "new_cases",
+        F.avg("new_cases").over(w).alias("recent_mean"),
+        F.stddev_samp("new_cases").over(w).alias("recent_sd"),
+        F.count(F.lit(1)).over(w).alias("recent_days"),
+    )
+    z = (F.col("new_cases") - F.col("recent_mean")) / F.col("recent_sd")
+    return scored.filter((F.col("recent_days") >= 2) & (F.col("recent_sd") > 0) & (F.abs(z) > sigmas)).select(
+        "location", "day", "new_cases", "recent_mean", "recent_sd", z.alias("z_score")
+    )
+
+
+def location_case_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return location_case_anomalies(_cases(spark, folder))

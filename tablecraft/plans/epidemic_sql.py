@@ -211,3 +211,16 @@ SELECT t.continent, t.date, t.running_vaccinations, p.population,
        {pct_sql('t.running_vaccinations', 'p.population')} AS vaccinated_pct
 FROM tot t JOIN pop p ON t.continent = p.continent
 """
+
+LOCATION_CASE_ANOMALIES_SQL = """
+WITH d AS (SELECT location, CAST(date AS DATE) AS day, SUM(new_cases) AS new_cases
+           FROM case_reports WHERE continent IS NOT NULL GROUP BY ALL),
+s AS (SELECT location, day, new_cases,
+             AVG(new_cases) OVER w AS recent_mean, STDDEV_SAMP(new_cases) OVER w AS recent_sd,
+             COUNT(*) OVER w AS recent_days
+      FROM d WHERE new_cases IS NOT NULL
+      WINDOW w AS (PARTITION BY location ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING
+                                                       AND INTERVAL 1 DAY PRECEDING))
+SELECT location, day, new_cases, recent_mean, recent_sd, (new_cases - recent_mean) / recent_sd AS z_score
+FROM s WHERE recent_days >= 2 AND recent_sd > 0 AND abs((new_cases - recent_mean) / recent_sd) > 4
+"""

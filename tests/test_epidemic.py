@@ -41,6 +41,7 @@ CASES = [
     ("rolling_7day_cases", E.rolling_7day_cases_job, S.ROLLING_7DAY_CASES_SQL),
     ("continent_daily_vaccinations", E.continent_daily_vaccinations_job, S.CONTINENT_DAILY_VACCINATIONS_SQL),
     ("continent_vaccination_coverage", E.continent_vaccination_coverage_job, S.CONTINENT_VACCINATION_COVERAGE_SQL),
+    ("location_case_anomalies", E.location_case_anomalies_job, S.LOCATION_CASE_ANOMALIES_SQL),
 ]
 
 
