@@ -25,9 +25,9 @@ from tablecraft.llm.samples import held_out, per_class
 from tablecraft.llm.tables import read
 
 UNKNOWN = "und"
-FEATURES = 1 << 13
+FEATURES = 1 << 12
 CHUNK = 1 << 20  # characters hashed at once
-SAMPLE = 3000  # labelled rows that training uses, over all languages
+SAMPLE = 1600  # labelled rows that training uses, over all languages
 AMBIGUOUS = 0.6  # a lower score counts as ambiguous
 SPACE = 32
 
@@ -53,11 +53,11 @@ def ngram_profile(text: str) -> np.ndarray | None:
         own = part[:CHUNK]
         found = found or bool((own != SPACE).any())
         mixed = own * np.uint32(0x9E3779B1)
-        counts += np.bincount(mixed >> np.uint32(19), minlength=FEATURES)
+        counts += np.bincount(mixed >> np.uint32(20), minlength=FEATURES)
         for n in (1, 2):
             following = part[n : n + CHUNK]
             mixed = (mixed[: len(following)] ^ following) * np.uint32(0x85EBCA6B)
-            counts += np.bincount(mixed >> np.uint32(19), minlength=FEATURES)
+            counts += np.bincount(mixed >> np.uint32(20), minlength=FEATURES)
     return np.sqrt(counts / counts.sum()) if found else None
 
 
@@ -125,7 +125,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                     yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "profile": [found.astype(np.float16).tobytes()]})
 
     got = rows.mapInArrow(profile, "lang STRING, profile BINARY").orderBy("lang", "profile").collect()
-    profiles = np.array([np.frombuffer(r["profile"], np.float16) for r in got], float).reshape(-1, FEATURES)
+    profiles = np.frombuffer(b"".join(r["profile"] for r in got), np.float16).reshape(-1, FEATURES).astype(np.float32)
     return fit(profiles, [r["lang"] for r in got])
 
 
