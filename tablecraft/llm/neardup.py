@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.bits import key_filter, may_contain
 from tablecraft.llm.components import components
 from tablecraft.llm.shingles import shingle_set
-from tablecraft.llm.tables import read, saved
+from tablecraft.llm.tables import read, saved, spare_name
 
 PERCENT = 80
 COUNTED = 0.25  # share of the hash range whose shingles are counted; prefixes lie in it
@@ -180,9 +180,10 @@ def open_pairs(keys: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles and component_id of every row of ``docs``.
+    """doc_id, text_key, n_shingles, component_id and component of every row of ``docs``.
 
     ``text_key`` tells rows with the same doc_id apart; it is ``xxhash64(text)``.
+    ``component`` is an internal name of the component, NULL for an empty text.
     """
     described = describe(docs)
     filled = described.where("n > 0")
@@ -200,9 +201,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = filled.select("doc_id", "text_key", "n", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = members.join(smallest, "component").select("doc_id", "text_key", F.col("n").alias("n_shingles"), "component_id")
+    found = members.join(smallest, "component").select("doc_id", "text_key", F.col("n").alias("n_shingles"), "component_id", "component")
     empty = described.where("n = 0").select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return found.union(empty)
+    return found.union(empty.withColumn("component", F.lit(None).cast("binary")))
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component, one with the smallest doc_id.
+
+    Rows without a doc_id stay only where no row of their component has one. Empty texts
+    are no duplicates and all stay.
+    """
+    rows = near_duplicates(docs).where("component IS NOT NULL").groupBy("component", "doc_id", "text_key").count()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    best = rows.groupBy("component").agg(F.min(place).alias("best"), F.sum("count").alias("all"))
+    gone, key = spare_name(docs, "gone_"), spare_name(docs, "key_")
+    # most rows are alone in their component and need no mark
+    marks = rows.join(best.where("all > 1"), "component").where((place != F.col("best")) | (F.col("count") > 1))
+    marks = marks.select((place != F.col("best")).alias(gone), F.xxhash64("doc_id", "text_key").alias(key))
+    marked = docs.withColumn(key, F.xxhash64(F.col("doc_id"), F.xxhash64("text"))).join(marks, key, "left")
+    alone = marked.where(F.col(gone).isNull())
+    repeated = marked.where(~F.col(gone)).dropDuplicates([key])
+    return alone.union(repeated).select(docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

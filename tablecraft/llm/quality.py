@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.samples import held_out, per_class
-from tablecraft.llm.tables import read
+from tablecraft.llm.tables import read, spare_name
 
 BLOCK = 1024
 DICTIONARY = 64 * 1024
@@ -117,6 +117,15 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
     return docs.withColumn(name, rate("text"))
 
 
+def keep_good(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``docs`` that score at least ``good_from``.
+
+    Held-out labels stay unused here too, so they can judge what was kept.
+    """
+    name = spare_name(docs, "score")
+    return with_quality(docs, train(labelled_docs, labels.where(~held_out(F.col("doc_id")))), name).where(F.col(name) >= good_from).drop(name)
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Learn quality from four fifths of the labels of ``folder`` and score all documents."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
