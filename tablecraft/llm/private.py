@@ -57,7 +57,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"{TITLE} \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"{TITLE} \p{{Lu}}[\p{{L}}'-]+(?: (?!{TITLE})\p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
 # Every pattern needs one of these; most texts have none and are not searched further.
