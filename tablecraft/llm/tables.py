@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_served: set[str] = set()
+
+
+def serve_package(spark: SparkSession) -> None:
+    """Send this package to the executors, where operators run parts of it, once per application."""
+    application = spark.sparkContext.applicationId
+    if application not in _served and os.path.isdir(PACKAGE):
+        target = os.path.join(tempfile.mkdtemp(prefix="tablecraft-"), "tablecraft")
+        root, name = os.path.split(PACKAGE)
+        spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", root, name))
+        _served.add(application)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of ``folder``, through Spark's reader only."""
+    serve_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
