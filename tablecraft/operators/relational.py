@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 
 def match_counts(
@@ -83,89 +84,49 @@ def lowest_per_group(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
-def number_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    name: str = "row_num",
-    hot_rows: int = 100_000,
-) -> DataFrame:
-    """Add ``name``: 1, 2, ... by ``order_col`` ascending inside each group of equal keys.
-
-    Ordinary groups are numbered with ``row_number`` over a window. Groups with more
-    than ``hot_rows`` rows would put all their rows in one task, so they are
-    range-partitioned into slices numbered in parallel; the sizes of the earlier
-    slices, a small per-(group, slice) table, give the offset added to each local
-    number. Group sizes are checked first; with no hot group the plain window is
-    the whole plan. The result is the same either way.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
-    plain = df.withColumn(name, F.row_number().over(w).cast("int"))
-    kcols = [f"__g{i}" for i in range(len(keys))]
-    keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
-    tagged = _tag_hot_groups(keyed, kcols, hot_rows)
-    if tagged is None:
-        return plain
-
-    normal = tagged.filter(~F.col("__hot")).drop("__hot")
-    w = Window.partitionBy(*kcols).orderBy(F.col(order_col))
-    normal = normal.withColumn(name, F.row_number().over(w).cast("int"))
-
-    # Hot groups: range-partition their rows by (keys, order) into roughly equal
-    # slices, one per task, and keep each row's slice number. The slices are
-    # stored once, so the numbering and the slice sizes below see one assignment.
-    big = tagged.filter(F.col("__hot")).drop("__hot")
-    sliced = _slices(big, kcols, [F.col(order_col)])
-    wl = Window.partitionBy(*kcols, "__slice").orderBy(F.col(order_col))
-    local = sliced.withColumn("__local", F.row_number().over(wl))
-    wo = Window.partitionBy(*kcols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*kcols, "__slice")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(
-            *[F.col(c).alias(f"{c}o") for c in [*kcols, "__slice"]],
-            F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__offset"),
-        )
-    )
-    on = _null_safe([*kcols, "__slice"], [f"{c}o" for c in [*kcols, "__slice"]])
-    numbered_big = local.join(offsets, on, "inner").select(
-        *keyed.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(name)
-    )
-    return normal.unionByName(numbered_big).drop(*kcols)
+# Whole numbers that lie in one slice of a group.
+SLICE_WIDTH = 65_536
 
 
-def _tag_hot_groups(keyed: DataFrame, kcols: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """Rows tagged ``__hot`` when their group exceeds ``hot_rows``, or None when no group does.
+def _slice_columns(df: DataFrame, order: Sequence[str]) -> list[Column]:
+    """Coarse values of the ``order`` columns that cut each group into consecutive slices.
 
-    Group sizes come from one grouped count (combined map-side). Only when a hot
-    group exists is the input checkpointed, so the sliced plan that follows reads
-    it several times without recomputing it.
+    Days and other plain values make a slice each and are refined by the next column;
+    whole numbers are cut into ranges and timestamps into hours. Slices depend on the
+    rows alone, so a repeated task cuts them alike.
     """
-    hot = (
-        keyed.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("__size"))
-        .filter(F.col("__size") > hot_rows)
-        .select(*[F.col(g).alias(f"{g}h") for g in kcols], F.lit(True).alias("__hot"))
-    )
-    if hot.limit(1).count() == 0:
-        return None
-    stored = keyed.checkpoint(eager=True)
-    return stored.join(hot, _null_safe(kcols, [f"{g}h" for g in kcols]), "left").select(
-        *keyed.columns, F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
-    )
+    found = []
+    for name in order:
+        kind = df.schema[name].dataType
+        if isinstance(kind, IntegralType):
+            return [*found, F.floor(F.col(name) / SLICE_WIDTH)]
+        if isinstance(kind, (TimestampType, TimestampNTZType)):
+            return [*found, F.date_trunc("hour", F.col(name))]
+        found.append(F.col(name))
+    return found
+
 
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """``df`` with copies of its keys and its slice columns, and the names of both."""
+    cuts = _slice_columns(df, order)
+    groups, slices = [f"__g{i}" for i in range(len(keys))], [f"__s{i}" for i in range(len(cuts))]
+    return df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, groups)], *[c.alias(s) for c, s in zip(cuts, slices)]), groups, slices
 
-def _slices(big: DataFrame, kcols: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rows of oversized groups with ``__slice``: their range partition by (keys, order).
 
-    Range partitioning samples the sort key, so slices hold similar numbers of
-    rows even when a group's rows crowd into a narrow range of the order value.
-    Slice numbers rise with the sort key within a group. The result is stored
-    with a reliable checkpoint so every later read sees the same assignment.
+def number_within_groups(df: DataFrame, keys: Sequence[str], order_col: str, name: str = "row_num") -> DataFrame:
+    """Add ``name``: 1, 2, ... by ``order_col`` ascending inside each group of equal keys.
+
+    Rows are numbered inside slices of their group, which are separate tasks, and the
+    sizes of the earlier slices are added. So a group may hold any share of the table.
     """
-    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = big.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in kcols], *order)
-    return ranged.withColumn("__slice", F.spark_partition_id()).checkpoint(eager=True)
+    keyed, groups, slices = _sliced(df, keys, [order_col])
+    place = [*groups, *slices]
+    local = keyed.withColumn("__local", F.row_number().over(Window.partitionBy(*place).orderBy(order_col)))
+    earlier = Window.partitionBy(*groups).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(*place).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(*[F.col(c).alias(f"{c}o") for c in place], F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    joined = local.join(offsets, _null_safe(place, [f"{c}o" for c in place]))
+    return joined.select(*df.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(name))
 
 
 def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
@@ -177,56 +138,26 @@ def _null_safe(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
 
 
 def previous_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    tie_col: str,
-    carry: Sequence[str],
-    prefix: str = "prev_",
-    hot_rows: int = 100_000,
+    df: DataFrame, keys: Sequence[str], order_col: str, tie_col: str, carry: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the group.
 
-    Rows are ordered by (``order_col``, ``tie_col``), any orderable columns (a
-    day and an id, a timestamp and an arrival time); the first row of a group gets
-    NULLs. Ordinary groups use ``lag`` over a window. Groups with more than
-    ``hot_rows`` rows are range-partitioned into slices handled by many tasks:
-    each slice takes ``lag`` locally, and its first row takes the last row of the
-    nearest earlier slice, found in a small per-(group, slice) table. Group sizes
-    are checked first; with no hot group the plain window is the whole plan.
+    Rows are ordered by (``order_col``, ``tie_col``), any orderable columns (a day and an
+    id, a timestamp and an arrival time); the first row of a group gets NULLs. Each slice
+    of a group is looked at on its own; its first row takes the last row of the slice
+    before, found in a table of one row per slice.
     """
-    order = [F.col(order_col), F.col(tie_col)]
-    wp = Window.partitionBy(*keys).orderBy(*order)
-    plain = df.select("*", *[F.lag(c).over(wp).alias(prefix + c) for c in carry])
-    kcols = [f"__g{i}" for i in range(len(keys))]
-    keyed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, kcols)])
-    tagged = _tag_hot_groups(keyed, kcols, hot_rows)
-    if tagged is None:
-        return plain
-
-    normal = tagged.filter(~F.col("__hot")).drop("__hot")
-    w = Window.partitionBy(*kcols).orderBy(*order)
-    normal = normal.select(*keyed.columns, *[F.lag(c).over(w).alias(prefix + c) for c in carry])
-
-    big = tagged.filter(F.col("__hot")).drop("__hot")
-    sliced = _slices(big, kcols, order)
-    wl = Window.partitionBy(*kcols, "__slice").orderBy(*order)
-    local = sliced.select(
-        *keyed.columns, "__slice",
-        F.row_number().over(wl).alias("__pos"),
-        *[F.lag(c).over(wl).alias(prefix + c) for c in carry],
-    )
-    last = sliced.groupBy(*kcols, "__slice").agg(
-        F.max(F.struct(F.col(order_col).alias("d"), F.col(tie_col).alias("i"), *[F.col(c) for c in carry])).alias("__last")
-    )
-    ws = Window.partitionBy(*kcols).orderBy("__slice")
-    handover = last.select(
-        *[F.col(g).alias(f"{g}s") for g in kcols],
-        F.col("__slice").alias("__slice_s"),
-        F.lag("__last").over(ws).alias("__before"),
+    order = [order_col, tie_col]
+    keyed, groups, slices = _sliced(df, keys, order)
+    place = [*groups, *slices]
+    within = Window.partitionBy(*place).orderBy(*order)
+    row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
+    local = keyed.withColumns({"__before": F.lag(row).over(within), "__first": F.row_number().over(within) == 1})
+    last = keyed.groupBy(*place).agg(F.max(row).alias("__last"))
+    handed = last.select(
+        *[F.col(c).alias(f"{c}o") for c in place], F.lag("__last").over(Window.partitionBy(*groups).orderBy(*slices)).alias("__handed")
     )
-    firsts = local.filter(F.col("__pos") == 1).join(
-        handover, _null_safe([*kcols, "__slice"], [*[f"{g}s" for g in kcols], "__slice_s"]), "left"
-    ).select(*keyed.columns, *[F.col(f"__before.{c}").alias(prefix + c) for c in carry])
-    rest = local.filter(F.col("__pos") > 1).select(*keyed.columns, *[F.col(prefix + c) for c in carry])
-    return normal.unionByName(firsts).unionByName(rest).drop(*kcols)
+    joined = local.join(handed, _null_safe(place, [f"{c}o" for c in place]))
+    before = F.when(F.col("__first"), F.col("__handed")).otherwise(F.col("__before"))
+    told = joined.withColumn("__before", before)
+    return told.select(*df.columns, *[F.col(f"__before.c{i}").alias(prefix + c) for i, c in enumerate(carry)])

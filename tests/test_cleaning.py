@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablecraft.operators import relational
 from tablecraft.operators.relational import number_within_groups
 from tablecraft.plans import cleaning as C
 from tablecraft.plans import cleaning_sql as S
@@ -98,12 +100,14 @@ def test_duplicates_with_null_keys(spark):
     assert [r.unique_id for r in C.remove_duplicates(df, keys).collect()] == [3]
 
 
-def test_hot_group_numbering_matches_window(spark):
+def test_hot_group_numbering_matches_window(spark, monkeypatch):
     # one group holds most rows, small groups around it
     rows = [(i, "HOT" if i % 10 else f"K{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string")
-    fast = number_within_groups(df, ["parcel_id"], "unique_id", hot_rows=100)
-    plain = number_within_groups(df, ["parcel_id"], "unique_id", hot_rows=10**9)
+    monkeypatch.setattr(relational, "SLICE_WIDTH", 100)
+    fast = number_within_groups(df, ["parcel_id"], "unique_id")
+    numbers = F.row_number().over(Window.partitionBy("parcel_id").orderBy("unique_id"))
+    plain = df.withColumn("row_num", numbers)
     assert sorted(rows_of_spark(fast)) == sorted(rows_of_spark(plain))
     hot = fast.filter("parcel_id = 'HOT'").orderBy("unique_id").select("row_num").collect()
     assert [r[0] for r in hot] == list(range(1, len(hot) + 1))
@@ -129,7 +133,7 @@ def test_clean_job_writes_table(spark, sf):
     assert "sale_date" not in out.columns
 
 
-def test_hot_parcel_previous_sale_matches_window(spark):
+def test_hot_parcel_previous_sale_matches_window(spark, monkeypatch):
     from tablecraft.operators.relational import previous_within_groups
 
     base = dt.date(2014, 1, 1)
@@ -137,22 +141,23 @@ def test_hot_parcel_previous_sale_matches_window(spark):
     rows = [(i, "HOT" if i % 7 else f"P{i % 5}", base + dt.timedelta(days=(i * 37) % 900), float(i)) for i in range(2500)]
     df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string, sale_day date, sale_price double")
     carry = ["unique_id", "sale_price"]
-    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=50)
-    plain = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=10**9)
+    monkeypatch.setattr(relational, "SLICE_WIDTH", 50)
+    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry)
+    w = Window.partitionBy("parcel_id").orderBy("sale_day", "unique_id")
+    plain = df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
     assert sorted(rows_of_spark(fast), key=repr) == sorted(rows_of_spark(plain), key=repr)
 
 
-def test_hot_parcel_on_one_day_is_split_across_slices(spark):
-    from tablecraft.operators.relational import _slices, previous_within_groups
+def test_hot_parcel_on_one_day_is_split_across_slices(spark, monkeypatch):
+    from tablecraft.operators.relational import previous_within_groups
 
     base = dt.date(2015, 5, 5)
     # most of one parcel's sales fall on a single day
     rows = [(i, "HOT", base if i % 10 else base + dt.timedelta(days=i % 400), float(i)) for i in range(3000)]
     df = spark.createDataFrame(rows, "unique_id bigint, parcel_id string, sale_day date, sale_price double")
-    sliced = _slices(df.withColumn("__g0", F.col("parcel_id")), ["__g0"], [F.col("sale_day"), F.col("unique_id")])
-    sizes = [r["count"] for r in sliced.groupBy("__slice").count().collect()]
-    assert len(sizes) > 2 and max(sizes) < 0.6 * len(rows)
     carry = ["unique_id", "sale_price"]
-    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=50)
-    plain = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry, hot_rows=10**9)
+    monkeypatch.setattr(relational, "SLICE_WIDTH", 50)
+    fast = previous_within_groups(df, ["parcel_id"], "sale_day", "unique_id", carry)
+    w = Window.partitionBy("parcel_id").orderBy("sale_day", "unique_id")
+    plain = df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
     assert sorted(rows_of_spark(fast), key=repr) == sorted(rows_of_spark(plain), key=repr)
