@@ -2,7 +2,7 @@
 
 from tablecraft.plans.cleaning_sql import part_sql
 from tablecraft.plans.epidemic_sql import parse_sql, pct_sql
-from tablecraft.plans.transit_sql import STOP_SEARCH_SQL, minutes_sql
+from tablecraft.plans.transit_sql import minutes_sql
 
 TABLE_SCAN_SQL = "SELECT * FROM housing_records"
 
@@ -58,9 +58,6 @@ SELECT c.location, c.date, c.new_cases, v.new_vaccinations
 FROM case_reports c JOIN vaccination_reports v ON c.location = v.location AND c.date = v.date
 """
 JOIN_LEFT_SQL = "SELECT s.stop_id, r.route_id FROM bus_stops s LEFT JOIN route_stops r ON s.stop_id = r.stop_id"
-JOIN_LEFT_CHAIN_SQL = STOP_SEARCH_SQL.replace(
-    "WHERE contains(lower(s.description), 'bridge') OR contains(lower(s.address), 'changi')", ""
-)
 JOIN_SELF_UNEQUAL_SQL = """
 SELECT a.card_id, a.old_card_id, b.expiry AS old_expiry
 FROM fare_cards a JOIN fare_cards b ON a.old_card_id = b.card_id AND a.card_id <> b.card_id

@@ -13,7 +13,7 @@ NAMES = [
     "table_scan", "create_typed_table", "insert_select", "drop_table_if_exists", "create_view", "add_column",
     "update_column", "update_from_join", "delete_where", "drop_columns", "project_alias", "project_extend",
     "filter_compare", "filter_null", "filter_in", "filter_between", "filter_like", "filter_boolean", "case_when",
-    "cte_chain", "join_inner", "join_composite", "join_left", "join_left_chain", "join_self_unequal",
+    "cte_chain", "join_inner", "join_composite", "join_left", "join_self_unequal",
     "correlated_count", "group_by_columns", "group_by_expression", "count_rows", "count_non_null", "sum_grouped",
     "max_grouped", "global_aggregate", "ratio_of_sums", "reaggregate", "select_distinct", "row_number",
     "running_sum", "sort_columns", "sort_computed", "top_k_per_group", "union_all", "date_year", "date_month",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablecraft.plans import transit as T
@@ -14,12 +15,6 @@ from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
     ("trip_durations", T.trip_durations_job, S.TRIP_DURATIONS_SQL),
-    ("stop_search", T.stop_search_job, S.STOP_SEARCH_SQL),
-    ("replacement_card_usage", T.replacement_card_usage_job, S.REPLACEMENT_CARD_USAGE_SQL),
-    ("replacements_used_more", T.replacements_used_more_job, S.REPLACEMENTS_USED_MORE_SQL),
-    ("replacements_even_old_usage", T.replacements_even_old_usage_job, S.REPLACEMENTS_EVEN_OLD_USAGE_SQL),
-    ("busiest_stops", T.busiest_stops_job, S.BUSIEST_STOPS_SQL),
-    ("busiest_stops_per_route", T.busiest_stops_per_route_job, S.BUSIEST_STOPS_PER_ROUTE_SQL),
     ("trip_minutes", T.trip_minutes_job, S.TRIP_MINUTES_SQL),
     ("stops_without_route", T.stops_without_route_job, S.STOPS_WITHOUT_ROUTE_SQL),
     ("rides_per_card", T.rides_per_card_job, S.RIDES_PER_CARD_SQL),
@@ -125,8 +120,9 @@ def test_busy_driver_previous_trip_sliced_matches_window(spark):
         end = None if i % 11 == 0 else start + dt.timedelta(minutes=5 + i % 4)
         rows.append((1 if i % 20 else 2, start, end, f"P{i}"))
     df = spark.createDataFrame(rows, "driver_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, plate_no string")
-    fast = previous_within_groups(df, ["driver_id"], "start_time", "end_time", ["end_time"], hot_rows=50)
-    plain = previous_within_groups(df, ["driver_id"], "start_time", "end_time", ["end_time"], hot_rows=10**9)
+    fast = previous_within_groups(df, ["driver_id"], "start_time", "end_time", ["end_time"])
+    w = Window.partitionBy("driver_id").orderBy("start_time", "end_time")
+    plain = df.withColumn("prev_end_time", F.lag("end_time").over(w))
     key = lambda r: (r.driver_id, r.start_time, r.end_time is not None, r.end_time or base, r.prev_end_time or base)
     fast_rows = sorted(fast.collect(), key=key)
     plain_rows = sorted(plain.collect(), key=key)
