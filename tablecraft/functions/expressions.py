@@ -60,9 +60,8 @@ def parse_count(text: str | Column, strict: bool = False) -> Column:
 
 
 def is_bad_count_text(text: str | Column) -> Column:
-    """True when the text is non-blank but not a whole number (never NULL)."""
-    t = blank_to_null(text)
-    return F.coalesce(t.isNotNull() & ~t.rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
+    """True when the text is non-blank but not a whole number of 64 bits (never NULL)."""
+    return blank_to_null(text).isNotNull() & parse_count(text).isNull()
 
 
 def to_decimal18(value: str | Column) -> Column:

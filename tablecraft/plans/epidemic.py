@@ -543,7 +543,7 @@ def continent_vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) ->
     continent and day and then accumulated: the running sum of the increments
     is the sum of the carried-forward totals. Both windows run over calendar
     days. The total is NULL until some country of the continent has a figure;
-    the population is the sum of its countries' populations.
+    the population is the sum over all its countries, with or without doses reported.
     """
     cov = coverage_rows(cases, vaccinations, countries_only=True).select(
         "continent", "location", "date", "population", "running_vaccinations"
@@ -562,7 +562,7 @@ def continent_vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) ->
         F.when(F.max("has").over(wc) == 1, F.sum("step").over(wc)).cast("bigint").alias("running_vaccinations"),
     )
     population = (
-        cov.groupBy("continent", "location").agg(F.max("population").alias("p"))
+        countries(cases).groupBy("continent", "location").agg(F.max("population").alias("p"))
         .groupBy("continent").agg(F.sum("p").alias("population"))
     )
     return totals.join(population, "continent").select(

@@ -205,7 +205,8 @@ latest AS (
     FROM dates d JOIN days k ON k.continent = d.continent AND k.date <= d.date
     GROUP BY d.continent, d.date, k.location),
 pop AS (SELECT continent, SUM(p) AS population
-        FROM (SELECT continent, location, MAX(population) AS p FROM cov GROUP BY ALL) GROUP BY continent),
+        FROM (SELECT continent, location, MAX(population) AS p FROM case_reports
+              WHERE continent IS NOT NULL GROUP BY ALL) GROUP BY continent),
 tot AS (SELECT continent, date, CAST(SUM(running) AS BIGINT) AS running_vaccinations FROM latest GROUP BY ALL)
 SELECT t.continent, t.date, t.running_vaccinations, p.population,
        {pct_sql('t.running_vaccinations', 'p.population')} AS vaccinated_pct

@@ -12,9 +12,9 @@ results:
   running totals on top of the per-location totals carried from the previous
   run, then appends its rows and its carry.
 
-A run that stops midway and is restarted appends the same rows under the same
-generation or run number; readers take one copy per generation (attempt), so the
-result does not change.
+Every write belongs to an attempt, and an attempt is noted in a list beside the data
+once its files are complete. Readers take one noted attempt per generation or run, so
+neither a run that stops midway nor its repetition changes the result.
 """
 
 from __future__ import annotations
@@ -40,20 +40,30 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _latest_attempt(log: DataFrame, unit: str) -> DataFrame:
-    """Rows of one attempt per ``unit`` (generation or run): the smallest attempt id."""
-    chosen = log.groupBy(unit).agg(F.min("attempt").alias("__a"))
-    return log.join(chosen, (log[unit] == chosen[unit]) & (log["attempt"] == chosen["__a"]), "left_semi")
+def append_attempt(df: DataFrame, path: str, unit: str, number: int, attempt: str) -> None:
+    """Append ``df`` under ``path`` as one attempt at ``number``, and note when it is complete."""
+    tag = {unit: F.lit(number), "attempt": F.lit(attempt)}
+    df.withColumns(tag).write.mode("append").partitionBy(unit, "attempt").parquet(path)
+    done = df.sparkSession.range(1).select(F.lit(number).alias(unit), F.lit(attempt).alias("attempt"))
+    done.coalesce(1).write.mode("append").parquet(path + "_complete")
+
+
+def read_attempts(spark: SparkSession, path: str, unit: str) -> DataFrame | None:
+    """The rows of one complete attempt per ``unit``, or None when there is none."""
+    done, log = read_if_present(spark, path + "_complete"), read_if_present(spark, path)
+    if done is None or log is None:
+        return None
+    chosen = done.groupBy(unit).agg(F.min("attempt").alias("attempt"))
+    return log.join(chosen, [unit, "attempt"], "left_semi").select(log.columns)
 
 
 # --- Sale records ---------------------------------------------------------------
 
 
 def current_by_parcel(log: DataFrame) -> DataFrame:
-    """The rows of each parcel's latest generation (one attempt); tombstones dropped."""
-    one = _latest_attempt(log, "gen")
-    newest = one.groupBy(F.col("parcel_id").alias("__p")).agg(F.max("gen").alias("__g"))
-    cur = one.join(newest, one["parcel_id"].eqNullSafe(newest["__p"]) & (one["gen"] == newest["__g"]), "left_semi")
+    """The rows of each parcel's latest generation; tombstones dropped."""
+    newest = log.groupBy(F.col("parcel_id").alias("__p")).agg(F.max("gen").alias("__g"))
+    cur = log.join(newest, log["parcel_id"].eqNullSafe(newest["__p"]) & (log["gen"] == newest["__g"]), "left_semi")
     return cur.filter(F.col("unique_id").isNotNull()).drop("gen", "attempt")
 
 
@@ -115,16 +125,16 @@ class SaleRecordStore:
 
     def _view(self, path: str, before: int | None = None) -> DataFrame | None:
         """Rows with (gen, attempt) as of generation ``before - 1``: newest snapshot plus later generations."""
-        log = read_if_present(self.spark, path)
+        log = read_attempts(self.spark, path, "gen")
         if log is not None and before is not None:
             log = log.filter(F.col("gen") < before)
-        snaps = read_if_present(self.spark, path + "_snapshots")
+        snaps = read_attempts(self.spark, path + "_snapshots", "upto")
         if snaps is not None and before is not None:
             snaps = snaps.filter(F.col("upto") < before)
         upto = None if snaps is None else snaps.agg(F.max("upto")).first()[0]
         if upto is None:
             return log
-        base = _latest_attempt(snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "gen"), "gen")
+        base = snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "gen")
         if log is None:
             return base
         return base.select(*log.columns).unionByName(log.filter(F.col("gen") > upto))
@@ -140,19 +150,13 @@ class SaleRecordStore:
         if raw_log is not None and raw_log.limit(1).count() == 0:
             raw_log = None
         attempt = uuid.uuid4().hex
-        tag = {"gen": F.lit(gen), "attempt": F.lit(attempt)}
-        merge_sales(raw_log, batch).withColumns(tag).write.mode("append").partitionBy("gen", "attempt").parquet(
-            self.raw_path
-        )
-        mine = self.spark.read.parquet(self.raw_path).filter((F.col("gen") == gen) & (F.col("attempt") == attempt))
-        cleaned = clean_touched(mine.drop("gen", "attempt"))
-        cleaned.withColumns(tag).write.mode("append").partitionBy("gen", "attempt").parquet(self.clean_path)
+        append_attempt(merge_sales(raw_log, batch), self.raw_path, "gen", gen, attempt)
+        written = self.spark.read.parquet(self.raw_path).filter((F.col("gen") == gen) & (F.col("attempt") == attempt))
+        append_attempt(clean_touched(written.drop("gen", "attempt")), self.clean_path, "gen", gen, attempt)
         if self.snapshot_every and gen % self.snapshot_every == 0:
             for path in (self.raw_path, self.clean_path):
                 current = current_by_parcel(self._view(path, before=gen + 1))
-                current.withColumns({"upto": F.lit(gen), "attempt": F.lit(attempt)}).write.mode("append").partitionBy(
-                    "upto", "attempt"
-                ).parquet(path + "_snapshots")
+                append_attempt(current, path + "_snapshots", "upto", gen, attempt)
 
     def cleaned(self) -> DataFrame:
         return current_by_parcel(self._view(self.clean_path))
@@ -175,14 +179,14 @@ class CoverageStore:
         self.carry_path = f"{self.root}/carry"
 
     def _carry_before(self, run: int) -> DataFrame | None:
-        log = read_if_present(self.spark, self.carry_path)
+        log = read_attempts(self.spark, self.carry_path, "run")
         if log is None:
             return None
         prev = log.filter(F.col("run") < run)
         last = prev.agg(F.max("run")).first()[0]
         if last is None:
             return None
-        return _latest_attempt(prev.filter(F.col("run") == last), "run").drop("run", "attempt")
+        return prev.filter(F.col("run") == last).drop("run", "attempt")
 
     def extend(self, cases: DataFrame, vaccinations: DataFrame, run: int) -> None:
         rows = coverage_rows(cases, vaccinations, countries_only=True)
@@ -195,19 +199,17 @@ class CoverageStore:
             rows = rows.withColumn("running_vaccinations", total.cast("bigint")).drop("__c")
         rows = rows.withColumn("vaccinated_pct", X.percentage("running_vaccinations", "population"))
         attempt = uuid.uuid4().hex
-        tag = {"run": F.lit(run), "attempt": F.lit(attempt)}
-        written_rows = rows.withColumns(tag)
-        written_rows.write.mode("append").partitionBy("run", "attempt").parquet(self.rows_path)
+        append_attempt(rows, self.rows_path, "run", run, attempt)
         mine = self.spark.read.parquet(self.rows_path).filter((F.col("run") == run) & (F.col("attempt") == attempt))
         w = Window.partitionBy("location")
         last = mine.select(
             "location", "running_vaccinations", "date", F.max("date").over(w).alias("__last")
         ).filter(F.col("date") == F.col("__last")).groupBy("location").agg(F.max("running_vaccinations").alias("running"))
         new_carry = last if carry is None else carry.join(last, "location", "left_anti").unionByName(last)
-        new_carry.withColumns(tag).write.mode("append").partitionBy("run", "attempt").parquet(self.carry_path)
+        append_attempt(new_carry, self.carry_path, "run", run, attempt)
 
     def coverage(self) -> DataFrame:
-        rows = _latest_attempt(self.spark.read.parquet(self.rows_path), "run")
+        rows = read_attempts(self.spark, self.rows_path, "run")
         return rows.select(
             "continent", "location", "date", "population", "new_vaccinations", "running_vaccinations", "vaccinated_pct"
         )

@@ -1,9 +1,10 @@
 """Ingest jobs: raw report and ride files into typed, validated tables.
 
 Each job reads files with a declared schema, sends rows that fail validation to a
-quarantine table with the reason, and writes the clean table. Writes replace the
-whole output through Spark's commit protocol, so an interrupted run leaves the
-previous output in place and a rerun produces the same table with no row twice.
+quarantine table with the reason, and writes the clean table. Each write goes to a
+new folder and the table's name follows when it is complete, so an interrupted run
+leaves the previous output in place and a rerun produces the same table with no row
+twice.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tablecraft.sources.tables import read_table
 RIDE_FIELDS = ("card_id", "ride_date", "route_id", "board_stop", "tap_on_at")
 RIDES_TABLE = "card_rides_clean"
 RIDES_QUARANTINE = "card_rides_quarantine"
+BAD_RIDES_TABLE = "bad_card_rides"
 CASES_TABLE = "case_panel"
 CASES_QUARANTINE = "case_panel_quarantine"
 VACCINATIONS_TABLE = "vaccination_panel"
@@ -124,7 +126,7 @@ def load_card_rides_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_rides_job(spark: SparkSession, folder: str) -> DataFrame:
     rides, stops = read_table(spark, folder, "card_rides"), read_table(spark, folder, "bus_stops")
-    return tables.write_table(quarantine_bad_rides(rides, stops), RIDES_QUARANTINE)
+    return tables.write_table(quarantine_bad_rides(rides, stops), BAD_RIDES_TABLE)
 
 
 def load_case_reports_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,18 +34,18 @@ def publish_reports(spark: SparkSession, folder: str, reports: Mapping[str, Job]
     return spark.createDataFrame(written, "report string, row_count bigint")
 
 
-def publish_transit_reports(spark: SparkSession, folder: str, prefix: str = "report_") -> DataFrame:
+def publish_transit_reports(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     return publish_reports(spark, folder, TRANSIT_REPORTS, prefix)
 
 
 def publish_epidemic_reports(
     spark: SparkSession, folder: str, location: str | None = None, iso_code: str | None = None,
-    prefix: str = "report_",
+    prefix: str = "",
 ) -> DataFrame:
     """Write the epidemic reports for one location, refresh the staged coverage table and the view.
 
-    The staged table and the view are rebuilt as part of the run; the staged
-    table is listed with its row count.
+    The staged table and the view are rebuilt as part of the run; the result lists the
+    reports alone.
     """
     reports: dict[str, Job] = {
         "country_series": epidemic.country_series_job,
@@ -59,7 +59,6 @@ def publish_epidemic_reports(
         "vaccination_coverage": epidemic.vaccination_coverage_job,
     }
     written = publish_reports(spark, folder, reports, prefix)
-    staged = epidemic.vaccination_coverage_staged_job(spark, folder).count()
+    epidemic.vaccination_coverage_staged_job(spark, folder)
     epidemic.vaccination_coverage_view_job(spark, folder)
-    extra = spark.createDataFrame([(epidemic.COVERAGE_STAGE_TABLE, staged)], "report string, row_count bigint")
-    return written.unionByName(extra)
+    return written

@@ -103,11 +103,8 @@ def replacement_card_usage(cards: DataFrame, rides: DataFrame) -> DataFrame:
     several times multiplies the new card's count, as grouping the joined rows
     would; the old card's count is never multiplied.
     """
-    # partitioned by card id once: the grouping of the triples and the join on
-    # card id below both use that partitioning, so the triples shuffle once
     triples = (
         cards.filter(F.col("old_card_id").isNotNull())
-        .repartition("card_id")
         .groupBy("card_id", "expiry", "old_card_id")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -521,10 +518,11 @@ def sample_rides_by_year(rides: DataFrame, fraction: float = 0.01, seed: int = 4
     """A reproducible Bernoulli sample: each ride kept independently with ``fraction``.
 
     The same rate applies within every year, so each year is sampled at that rate.
-    The per-row draw is seeded per input split, so the same seed over the same
-    input files gives the same sample.
+    The draw of a row hashes the seed, its file and its place there, so it does not
+    depend on how the files are split. ``rides`` must come straight from Parquet files.
     """
-    return rides.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return rides.filter(draw < F.lit(int(fraction * (1 << 40))))
 
 
 def approx_distinct_riders_per_stop_job(spark: SparkSession, folder: str) -> DataFrame:

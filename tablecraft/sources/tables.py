@@ -11,6 +11,7 @@ place, and a path being read is never the path written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +74,24 @@ def register_tables(spark: SparkSession, folder: str, names: Iterable[str] | Non
 
 
 # --- Staged tables and views -------------------------------------------------
+#
+# Every written table gets a new folder under the warehouse, and its name is then
+# pointed there. So a job can run again from a new session that does not know the
+# earlier table, and a run that stops leaves the earlier files as they were. Old
+# folders are kept; removing them is up to the warehouse's retention.
+
+
+def new_location(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one write of table ``name``."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+
+
+def _point_to(spark: SparkSession, name: str, location: str, columns: str = "") -> None:
+    """Make ``name`` the Parquet table at ``location``."""
+    drop_table_if_exists(spark, name)
+    path = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {quote(name)} {columns} USING parquet LOCATION '{path}'")
 
 
 def drop_table_if_exists(spark: SparkSession, name: str) -> None:
@@ -83,7 +102,7 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> None:
 
 def create_typed_table(spark: SparkSession, name: str, ddl: str) -> None:
     """Create an empty catalog table with declared column types (Parquet)."""
-    spark.sql(f"CREATE TABLE {quote(name)} ({ddl}) USING parquet")
+    _point_to(spark, name, new_location(spark, name), f"({ddl})")
 
 
 def insert_select(spark: SparkSession, name: str, df: DataFrame) -> None:
@@ -110,11 +129,14 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as catalog table ``name``, replacing its previous contents.
 
-    The table lives in the session's warehouse; the read back is a fresh scan, so
-    later steps no longer depend on the lineage that produced it.
+    The name changes over once all files are written. The read back is a fresh
+    scan, so later steps no longer depend on the lineage that produced it.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    location = new_location(spark, name)
+    df.write.parquet(location)
+    _point_to(spark, name, location)
+    return spark.table(name)
 
 
 def write_bucketed(df: DataFrame, name: str, by: str, buckets: int) -> DataFrame:
@@ -125,7 +147,8 @@ def write_bucketed(df: DataFrame, name: str, by: str, buckets: int) -> DataFrame
     sit in the same bucket of both tables. Pick ``buckets`` so each bucket file
     is a few hundred megabytes.
     """
-    df.write.mode("overwrite").format("parquet").bucketBy(buckets, by).sortBy(by).saveAsTable(name)
+    location = new_location(df.sparkSession, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).bucketBy(buckets, by).sortBy(by).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -20,7 +20,7 @@ from tablecraft.streaming.sources import stream_table
 
 # Layout version of the streaming state and outputs; raised whenever a job's
 # state or output columns change, so old checkpoints are never resumed by new code.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:

@@ -15,15 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablecraft.functions import expressions as X
 from tablecraft.operators.relational import top_k_per_group
 from tablecraft.plans.transit import TRAFFIC_TOP_K, TRAFFIC_YEARS, stop_traffic
-from tablecraft.streaming.sinks import UpsertLog
+from tablecraft.streaming.sinks import BatchCounts, UpsertLog
 
 ON_TIME_SECONDS = 24 * 3600
-# Slack of the event-time watermark beyond the on-time limit: tap-on clocks may
-# run slightly ahead of the collector's, and the watermark must never drop a
-# ride that is on time by the arrival rule.
-WATERMARK_DELAY = "25 hours"
-# Resends arrive within minutes of the original; state for a ride is kept this long.
-RESEND_WINDOW = "2 days"
 RIDE_KEY = ("card_id", "ride_date", "route_id", "board_stop", "alight_stop", "tap_on_at")
 
 
@@ -59,27 +53,17 @@ def start_hourly_boardings(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Boardings per stop and tap-on hour from on-time rides, and the late rides set aside.
 
-    A ride is on time when it reaches the collector at most a day after tap-on.
-    Hourly counts live in streaming state until the watermark passes the hour,
-    then the hour is closed; updated counts are logged each batch. Late rides go
-    to their own table through the exactly-once file sink.
+    A ride is on time when it reaches the collector at most a day after tap-on. Every
+    batch logs its own counts, which readers add up, so rides may come in any order and
+    clocks may run ahead. Late rides go to their own table through the exactly-once
+    file sink.
     """
     delay = _delay_us()
-    on_time = rides.filter(delay <= F.lit(ON_TIME_SECONDS * 1_000_000))
-    # the watermark runs on the tap-on wall-clock time read as UTC; the hour
-    # itself is kept zone-less for the output
-    counts = (
-        on_time.withColumn("event", X.utc_instant("tap_on_at"))
-        .withWatermark("event", WATERMARK_DELAY)
-        .groupBy(F.window("event", "1 hour"), X.hour_start("tap_on_at").alias("window_start"), "board_stop")
-        .agg(F.count(F.lit(1)).alias("boardings"))
-        .select("window_start", "board_stop", "boardings")
-    )
-    log = UpsertLog(f"{out}/hourly", ["window_start", "board_stop"])
+    on_time = rides.filter(delay <= F.lit(ON_TIME_SECONDS * 1_000_000)).select("tap_on_at", "board_stop")
+    log = BatchCounts(f"{out}/hourly", ["window_start", "board_stop"], "boardings")
     t = trigger or {"availableNow": True}
     hourly = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: log.append(b, i))
+        on_time.writeStream.foreachBatch(lambda b, i: log.append(b.withColumn("window_start", X.hour_start("tap_on_at")), i))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(**t)
         .start()
@@ -98,7 +82,7 @@ def start_hourly_boardings(
 
 
 def read_hourly_boardings(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertLog(f"{out}/hourly", ["window_start", "board_stop"]).latest(spark)
+    return BatchCounts(f"{out}/hourly", ["window_start", "board_stop"], "boardings").total(spark)
 
 
 def read_late_rides(spark: SparkSession, out: str) -> DataFrame:
@@ -106,31 +90,30 @@ def read_late_rides(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_dedup_rides(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct ride once: resends within the resend window are dropped.
+    """Log the earliest copy of each ride of a batch; readers take the earliest of all.
 
-    Ride records reach the stream in collector order (``received_at``
-    ascending), so the first copy seen is the one with the earliest arrival and
-    can be appended at once; the key of a ride is kept in state for
-    ``RESEND_WINDOW`` of arrival time, which bounds the state by the rides of
-    that window. Input in another order would need every ride key kept forever.
+    A resend may come at any time after the ride and in any order. Few rides are resent,
+    so the log is hardly larger than the result.
     """
-    distinct = (
-        rides.withColumn("arrival", X.utc_instant("received_at"))
-        .withWatermark("arrival", RESEND_WINDOW)
-        .dropDuplicatesWithinWatermark(list(RIDE_KEY))
-        .drop("arrival")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        earliest_copies(batch).write.mode("append").parquet(f"{out}/rides")
+
     return (
-        distinct.writeStream.format("parquet")
-        .option("path", f"{out}/rides")
+        rides.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def earliest_copies(rides: DataFrame) -> DataFrame:
+    """One row per ride, with the time its first copy was received."""
+    return rides.groupBy(*RIDE_KEY).agg(F.min("received_at").alias("received_at"))
+
+
 def read_dedup_rides(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rides")
+    return earliest_copies(spark.read.parquet(f"{out}/rides"))
 
 
 def start_card_ride_counts(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -80,3 +80,22 @@ class UpsertLog:
         log = spark.read.parquet(self.path)
         newest = log.agg(F.max(BATCH).alias("__b"))
         return log.join(newest, log[BATCH] == newest["__b"], "left_semi").drop(BATCH).dropDuplicates()
+
+
+class BatchCounts:
+    """Row counts per key, logged batch by batch and added up on reading.
+
+    A batch that was written twice, or in part and then again, counts once: its counts
+    are the same each time, so the largest per key and batch is taken.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], name: str):
+        self.path, self.keys, self.name = path, list(keys), name
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.name))
+        counts.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(self.path)
+
+    def total(self, spark: SparkSession) -> DataFrame:
+        once = spark.read.parquet(self.path).groupBy(*self.keys, BATCH).agg(F.max(self.name).alias(self.name))
+        return once.groupBy(*self.keys).agg(F.sum(self.name).alias(self.name))

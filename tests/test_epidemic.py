@@ -114,11 +114,11 @@ def test_view_is_replaced_and_reads_current_tables(spark, data_root, tmp_path):
     import shutil
 
     for t in ("case_reports", "vaccination_reports"):
-        shutil.copy(f"{data_root}/sf0.001/{t}.parquet", tmp_path / f"{t}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{t}.parquet", tmp_path / f"{t}.parquet")
     first = E.vaccination_coverage_view_job(spark, str(tmp_path)).count()
     # swap in larger tables under the same paths: the view must follow them
     for t in ("case_reports", "vaccination_reports"):
-        shutil.copy(f"{data_root}/sf0.01/{t}.parquet", tmp_path / f"{t}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.01/{t}.parquet", tmp_path / f"{t}.parquet")
     spark.catalog.clearCache()
     later = spark.table(E.COVERAGE_VIEW).count()
     assert later == E.vaccination_coverage_job(spark, f"{data_root}/sf0.01").count()

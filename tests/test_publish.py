@@ -20,7 +20,7 @@ def test_epidemic_reports_written_and_replaced(spark, sf):
     first = {r.report: r.row_count for r in out.collect()}
     assert first["fatality_rate"] == epidemic.fatality_rate_job(spark, sf, iso_code="XAAA").count()
     assert first["vaccination_coverage"] == spark.table("e_vaccination_coverage").count()
-    assert first[epidemic.COVERAGE_STAGE_TABLE] == spark.table(epidemic.COVERAGE_STAGE_TABLE).count()
+    assert epidemic.COVERAGE_STAGE_TABLE not in first and spark.table(epidemic.COVERAGE_STAGE_TABLE).count() > 0
     assert spark.table(epidemic.COVERAGE_VIEW).count() == epidemic.vaccination_coverage_job(spark, sf).count()
     again = {r.report: r.row_count for r in publish.publish_epidemic_reports(spark, sf, iso_code="XAAA", prefix="e_").collect()}
     assert again == first

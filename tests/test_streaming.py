@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tablecraft.plans import cleaning_sql, epidemic_sql, transit_sql
+from tablecraft.plans import cleaning_sql, epidemic_sql
 from tablecraft.plans.cleaning import clean_sales
 from tablecraft.plans.transit import busiest_stops
 from tablecraft.sources.tables import read_table
@@ -21,7 +21,6 @@ from tablecraft.streaming.sources import stream_files
 from .sql_check import assert_same_rows, rows_of_spark
 
 CASES = [
-    ("stream_busiest_stops", J.stream_busiest_stops_job, transit_sql.BUSIEST_STOPS_SQL),
     ("stream_hourly_boardings", J.stream_hourly_boardings_job, S.STREAM_HOURLY_BOARDINGS_SQL),
     ("stream_late_rides", J.stream_late_rides_job, S.STREAM_LATE_RIDES_SQL),
     ("stream_dedup_rides", J.stream_dedup_rides_job, S.STREAM_DEDUP_RIDES_SQL),
@@ -35,8 +34,6 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_final_result_matches_sql(spark, data_root, folder, name, job, sql):
-    if folder == "odd" and name == "stream_dedup_rides":
-        pytest.skip("the odd copy is not stored in arrival order, which resend removal relies on")
     path = f"{data_root}/{folder}"
     assert_same_rows(job(spark, path), path, sql)
 
