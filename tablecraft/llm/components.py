@@ -12,29 +12,22 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component) for every end of ``links`` (a, b); component is the smallest id reachable.
 
     Alternating star contraction: each round hangs all neighbours of a node on the
-    smallest one, first the larger neighbours, then the smaller ones. The number of
-    rounds grows with the logarithm of the longest path, and links never multiply.
+    smallest one, first the larger neighbours, then the smaller ones, until every
+    node hangs on a root. The number of rounds grows with the logarithm of the longest
+    path, and links never multiply.
     """
-    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    state = _fingerprint(edges)
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     while True:
-        # larger neighbours of a node get its smallest neighbour
+        # larger neighbours of a node get its smallest neighbour, or the node itself
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct()
-        # smaller neighbours of a node, and the node, get the smallest of them
-        small_least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(small_least, "a")
-        hung = small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(small_least.select("a", F.col("least").alias("b")))
-        after = saved(hung.distinct(), "links")
-        before, state = state, _fingerprint(after)
-        if state == before:
-            found = after.select(F.col("a").alias("id"), F.col("b").alias("component"))
-            return found.union(after.select("b", "b").distinct())
-        edges = after
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    h = F.xxhash64("a", "b")
-    return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.sum(h % 1_000_003)).first())
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # a node and its smaller neighbours get the smallest of them
+        roots = large.groupBy("a").agg(F.min("b").alias("least"))
+        hung = large.join(roots, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = saved(hung.union(roots.select("a", F.col("least").alias("b"))).distinct(), "links")
+        # done when no node hangs on two others or on one that hangs itself
+        places = edges.select("a").union(edges.select("b").distinct())
+        if places.groupBy("a").count().where("count > 1").isEmpty():
+            found = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            return found.union(edges.select("b", "b").distinct())

@@ -2,13 +2,14 @@
 
 Two documents link when their sets of five-word shingles have a similarity of 0.8 or more.
 Under any fixed order of shingles, such sets share one of their first ones, the prefix, a fifth
-of the set. The order puts shingles last that many documents have, so the prefixes of
-different documents rarely meet.
+of the set. The order puts shingles last that many documents have, the most common at the
+very end, so the prefixes of different documents rarely meet.
 
 1. Documents with equal sets are one node. Nodes with the same prefix and size are one group,
    which takes part in the join as a single record.
-2. Groups that share a prefix shingle are compared through their first node, then their
-   members with that node. This joins most near copies with few comparisons.
+2. At each prefix shingle, all groups are compared with one of them, and members with one
+   of their group. Then, for some rounds, what lies outside the largest component is
+   compared with members of it. This joins most near copies with few comparisons.
 3. What still lies in different components and shares a prefix shingle is expanded to
    members and compared in full, so no link between components is missed.
 
@@ -35,9 +36,14 @@ from tablecraft.llm.tables import read, saved, spare_name
 
 PERCENT = 80
 COUNTED = 0.25  # share of the hash range whose shingles are counted; prefixes lie in it
-COMMON = 16  # shingles in so many documents go last in the order
+AT_ONCE = 1_000_000  # shingles counted together in a task
+COMMON = 4  # shingles in so many documents go last in the order, the rarest of them first
 MOST_COMMON = 1 << 17  # so many of them at most; the order is right with any choice
 LIMIT = np.uint64(int(COUNTED * 2**64))
+PAIRS = "a BIGINT, b BIGINT"
+ROUNDS = 3  # of comparing with a few nodes per shingle; more save comparisons later
+SEEDS = 8  # shingles choose nodes to compare with in so many ways
+CENTRES = 24
 
 
 def prefix_size(n: int) -> int:
@@ -46,10 +52,23 @@ def prefix_size(n: int) -> int:
 
 
 def _counted_shingles(batches):
+    """Counts of the shingles in the counted range, and of others that occur more than once at a time."""
+
+    def counted(sets):
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        told = (shingles < LIMIT) | (counts > 1)
+        return pa.RecordBatch.from_arrays([pa.array(shingles[told].view(np.int64)), pa.array(counts[told])], ["shingle", "seen"])
+
+    sets, size = [], 0
     for batch in batches:
         for text in batch.column("text"):
-            own = shingle_set(text.as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(own[: np.searchsorted(own, LIMIT)].view(np.int64))], ["shingle"])
+            sets.append(shingle_set(text.as_py()))
+            size += len(sets[-1])
+            if size > AT_ONCE:
+                yield counted(sets)
+                sets, size = [], 0
+    if sets:
+        yield counted(sets)
 
 
 def _parities(own: np.ndarray) -> bytes:
@@ -59,8 +78,16 @@ def _parities(own: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-NODES = "doc_id BIGINT, text_key BIGINT, n BIGINT, node BINARY, grp BINARY, parities BINARY, shingles ARRAY<BIGINT>"
-ARROW = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+NODES = "doc_id BIGINT, text_key BIGINT, n BIGINT, name BINARY, grp BIGINT, parities BINARY, shingles ARRAY<BIGINT>, places ARRAY<BIGINT>"
+ARROW = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+
+
+def _ranks(own: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The rank of each common shingle, from 1 for the rarest; 0 for the others."""
+    if not len(common):
+        return np.zeros(len(own), int)
+    place = np.minimum(np.searchsorted(common, own), len(common) - 1)
+    return np.where(common[place] == own, ranks[place], 0)
 
 
 def _describe(repeated, common):
@@ -74,34 +101,32 @@ def _describe(repeated, common):
                 own = shingle_set(text)
                 n = len(own)
                 if not n:
-                    out.append((doc, key, 0, None, None, None, []))
+                    out.append((doc, key, 0, None, None, None, [], []))
                     continue
-                last = np.isin(own, common.value, assume_unique=True)
-                prefix = np.concatenate([own[~last], own[last]])[: prefix_size(n)]
-                shared = prefix[(prefix >= LIMIT) | may_contain(repeated.value, prefix)]
-                group = xxhash.xxh3_128_digest(prefix.tobytes() + n.to_bytes(8, "little"))
-                out.append((doc, key, n, xxhash.xxh3_128_digest(own.tobytes()), group, _parities(own), shared.view(np.int64)))
+                prefix = own[np.argsort(_ranks(own, *common.value), kind="stable")[: prefix_size(n)]]
+                places = np.flatnonzero((prefix >= LIMIT) | may_contain(repeated.value, prefix))
+                group = xxhash.xxh3_64_intdigest(prefix.tobytes() + n.to_bytes(8, "little")) - (1 << 63)
+                name = xxhash.xxh3_128_digest(own.tobytes())
+                out.append((doc, key, n, name, group, _parities(own), prefix[places].view(np.int64), places + 1))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), ARROW)] if out else [pa.array([], t) for t in ARROW], names=names)
 
     return rows
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """One row per document with its node, group and shared prefix shingles."""
+    """One row per document with the name of its set, its group and its shared prefix shingles with their places."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    counts = texts.select("text").mapInArrow(_counted_shingles, "shingle BIGINT").groupBy("shingle").count()
+    counts = texts.select("text").mapInArrow(_counted_shingles, "shingle BIGINT, seen BIGINT").groupBy("shingle").agg(F.sum("seen").alias("count"))
     repeated = saved(counts.where("count > 1"), "repeated")
     most = repeated.where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").collect()
     context = docs.sparkSession.sparkContext
-    common = context.broadcast(np.sort(np.array([r["shingle"] for r in most], np.int64).view(np.uint64)))
+    shingles = np.array([r["shingle"] for r in most], np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    common = context.broadcast((shingles[order], len(order) - order))
     filled = context.broadcast(key_filter(repeated, F.col("shingle")))
     return saved(texts.mapInArrow(_describe(filled, common), NODES), "nodes")
 
 
-def _similar_size(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
-
-
 def _may_link(batches):
     """Pairs whose parities don't rule out the similarity."""
     for batch in batches:
@@ -124,7 +149,7 @@ def _sets(wanted):
             for i in np.flatnonzero(may_contain(wanted.value, keys)):
                 own = shingle_set(batch.column(1)[int(i)].as_py())
                 if len(own):
-                    yield pa.RecordBatch.from_pydict({"node": [xxhash.xxh3_128_digest(own.tobytes())], "own": [own.tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"name": [xxhash.xxh3_128_digest(own.tobytes())], "own": [own.tobytes()]})
 
     return rows
 
@@ -143,40 +168,86 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar enough, by their whole sets."""
     side = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("parities").alias(f"p_{c}"))
     bounded = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "p_a", "p_b")
-    left = saved(bounded.mapInArrow(_may_link, "a BINARY, b BINARY"), "pairs")
+    left = saved(bounded.mapInArrow(_may_link, PAIRS), "pairs")
     ends = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
-    chosen = nodes.join(ends, "node").select(F.xxhash64("doc_id", "text_key").alias("key"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(saved(chosen, "wanted"), F.col("key")))
+    wanted = saved(nodes.join(ends, "node").select("name", "node", F.xxhash64("doc_id", "text_key").alias("key")), "wanted")
+    passing = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, F.col("key")))
     keyed = docs.select(F.xxhash64(F.col("doc_id"), F.xxhash64("text")).alias("key"), "text")
-    sets = saved(keyed.mapInArrow(_sets(wanted), "node BINARY, own BINARY").join(ends, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    sets = keyed.mapInArrow(_sets(passing), "name BINARY, own BINARY").join(wanted, "name").dropDuplicates(["node"])
+    sets = saved(sets.select("node", "own"), "sets")
     own = lambda c: sets.select(F.col("node").alias(c), F.col("own").alias(f"own_{c}"))
-    return saved(left.join(own("a"), "a").join(own("b"), "b").mapInArrow(_linked, "a BINARY, b BINARY"), "links")
+    return saved(left.join(own("a"), "a").join(own("b"), "b").mapInArrow(_linked, PAIRS), "links")
+
 
+def _can_link(one: str, two: str) -> Column:
+    """Whether sets of these sizes that meet at these places of their orders can be similar enough.
 
-def star_pairs(keys: DataFrame) -> DataFrame:
-    """Every node with the first node of each of its keys."""
-    first = keys.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"))
-    pairs = keys.join(first, "key").where((F.col("node") != F.col("first.node")) & _similar_size(F.col("n"), F.col("first.n")))
-    return pairs.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+    Similar sets have ``least`` shingles in common, so they share one of the first
+    ``n - least + 1`` of each.
+    """
+    n_one, n_two = F.col(f"{one}.n"), F.col(f"{two}.n")
+    least = F.ceil(PERCENT * (n_one + n_two) / (100 + PERCENT))
+    early = (F.col(f"{one}.at") <= n_one - least + 1) & (F.col(f"{two}.at") <= n_two - least + 1)
+    return early & (100 * F.least(n_one, n_two) >= PERCENT * F.greatest(n_one, n_two))
 
 
-def open_pairs(keys: DataFrame, joined: DataFrame) -> DataFrame:
-    """All pairs that share a key and lie in different components.
+def shared_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """(key, node, n, at): the prefix shingles of ``rows``, and the groups of ``members``."""
+    pairs = rows.select(F.explode(F.arrays_zip("shingles", "places")).alias("x"), "node", "n")
+    inside = members.select(F.col("grp").alias("key"), "node", "n", F.lit(1).cast("long").alias("at"))
+    return pairs.select(F.col("x.shingles").alias("key"), "node", "n", F.col("x.places").alias("at")).union(inside)
 
-    At each key, the largest component is met by all others but not by itself.
-    """
-    sizes = joined.groupBy("component").count().withColumnRenamed("count", "members")
+
+def open_keys(keys: DataFrame, joined: DataFrame) -> DataFrame:
+    """``keys`` at which components meet, with each node's component and the largest one there."""
+    sizes = joined.groupBy("component").agg(F.count("*").alias("members"))
     known = joined.join(sizes, "component").withColumnRenamed("id", "node")
-    placed = keys.join(known, "node", "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
+    placed = keys.join(known, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))}
     )
-    mixed = placed.groupBy("key").agg(F.max(F.struct("members", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low != high").select("key", F.col("main.component").alias("main"))
-    placed = saved(placed.join(mixed, "key"), "placed")
-    one = placed.where("component != main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    two = placed.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"), "main")
-    apart = (F.col("c_a") != F.col("c_b")) & ((F.col("c_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    return one.join(two, "key").where(apart & _similar_size(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
+    rank = F.struct("members", F.xxhash64("component", F.pmod("key", F.lit(SEEDS))).alias("draw"), "component")
+    mains = placed.groupBy("key").agg(F.max(rank).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(mains.where("low != high").select("key", F.col("main.component").alias("main")), "key").drop("members")
+
+
+def star_pairs(keys: DataFrame, turn: int) -> DataFrame:
+    """At each key, all nodes outside the largest component with some nodes of it, ``CENTRES`` at most."""
+    draw = F.xxhash64("node", F.pmod("key", F.lit(SEEDS)), F.lit(turn))
+    share = F.pmod(draw, F.lit(CENTRES)).alias("share")
+    centres = keys.where("component = main").groupBy("key", share).agg(F.min(F.struct(draw.alias("draw"), "node", "n", "at")).alias("two"))
+    others = keys.where("component != main").select("key", F.struct("node", "n", "at").alias("one"))
+    return others.join(centres, "key").where(_can_link("one", "two")).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+
+
+def all_pairs(keys: DataFrame) -> DataFrame:
+    """All pairs of nodes that meet at a key and lie in different components.
+
+    The largest component of a key is met by the others, but not by itself.
+    """
+    node = F.struct("node", "n", "at", "component")
+    one = keys.where("component != main").select("key", node.alias("one"))
+    two = keys.select("key", node.alias("two"), "main")
+    apart = (F.col("one.component") != F.col("two.component")) & (
+        (F.col("two.component") == F.col("main")) | (F.col("one.node") < F.col("two.node"))
+    )
+    return one.join(two, "key").where(apart & _can_link("one", "two")).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+
+
+def link_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, component) of all nodes that link with another."""
+    first = F.min(F.struct("node", "n", "shingles", "places")).alias("x")
+    keys = shared_keys(nodes.groupBy("grp").agg(first).select("x.*"), nodes)
+    links = docs.sparkSession.createDataFrame([], PAIRS)
+    joined = links.toDF("id", "component")
+    for turn in range(ROUNDS):
+        new = verified(star_pairs(saved(open_keys(keys, joined), "keys"), turn), nodes, docs)
+        if new.isEmpty():
+            break
+        links = links.union(new)
+        joined = components(links)
+        keys = shared_keys(nodes, nodes)
+    rest = verified(all_pairs(saved(open_keys(shared_keys(nodes, nodes), joined), "keys")), nodes, docs)
+    return joined if rest.isEmpty() else components(links.union(rest))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,23 +258,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     described = describe(docs)
     filled = described.where("n > 0")
-    nodes = saved(
-        filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "n", "grp", "parities", "shingles")).alias("x")).select("node", "x.*"), "sets"
-    )
-    groups = nodes.groupBy("grp").agg(F.min(F.struct("node", "n", "shingles")).alias("x")).select("grp", "x.*")
-    inside = nodes.select(F.col("grp").alias("key"), "node", "n")
-    by_shingle = lambda rows: rows.select(F.explode("shingles").alias("shingle"), "node", "n").select(F.to_binary(F.hex("shingle")).alias("key"), "node", "n")
-    links = verified(star_pairs(by_shingle(groups).union(inside)), nodes, docs)
-    joined = components(links)
-    rest = verified(open_pairs(by_shingle(nodes).union(inside), joined), nodes, docs)
-    if not rest.isEmpty():
-        joined = components(links.union(rest))
-    members = filled.select("doc_id", "text_key", "n", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    parts = ("doc_id", "text_key", "n", "grp", "parities", "shingles", "places")
+    named = filled.groupBy("name").agg(F.min(F.struct(*parts)).alias("x")).select("name", "x.*")
+    nodes = saved(named.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    joined = nodes.select("name", "node").join(link_components(nodes, docs).withColumnRenamed("id", "node"), "node", "left")
+    joined = joined.select("name", F.coalesce("component", "node").alias("component"))
+    members = filled.select("doc_id", "text_key", "n", "name").join(joined, "name")
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = members.join(smallest, "component").select("doc_id", "text_key", F.col("n").alias("n_shingles"), "component_id", "component")
     empty = described.where("n = 0").select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return found.union(empty.withColumn("component", F.lit(None).cast("binary")))
+    return found.union(empty.withColumn("component", F.lit(None).cast("long")))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
