@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
-from tablecraft.operators.relational import match_counts, running_sum, top_k_per_group
+from tablecraft.operators.relational import match_counts, number_within_groups, running_sum, top_k_per_group
 from tablecraft.plans.transit import stop_search
 from tablecraft.sources import tables
 from tablecraft.sources.tables import read_table
@@ -281,9 +281,9 @@ def select_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_number(spark: SparkSession, folder: str) -> DataFrame:
-    sales = _t(spark, folder, "housing_records")
-    w = Window.partitionBy("parcel_id").orderBy("unique_id")
-    return sales.select("unique_id", "parcel_id", F.row_number().over(w).alias("sale_seq"))
+    """Sales of each parcel numbered by id, however many records one parcel has."""
+    sales = _t(spark, folder, "housing_records").select("unique_id", "parcel_id")
+    return number_within_groups(sales, ["parcel_id"], "unique_id", "sale_seq")
 
 
 def running_sum_block(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
 from tablecraft.operators.relational import running_sum
+from tablecraft.session import shared_dir
 from tablecraft.sources import tables
 from tablecraft.sources.tables import read_table
 
@@ -23,6 +24,7 @@ COVERAGE_STAGE_DDL = (
 )
 COVERAGE_STAGE_TABLE = "vaccination_coverage_stage"
 COVERAGE_VIEW = "vaccination_coverage_published"
+STORED_COVERAGE_VIEW = "stored_vaccination_coverage"
 
 
 def countries(cases: DataFrame) -> DataFrame:
@@ -235,6 +237,14 @@ def publish_coverage_view(
     return spark.table(name)
 
 
+def stored_coverage_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Country coverage as a view that later sessions open by name; read here by a new session."""
+    refs = {"cases": parquet_ref(folder, "case_reports"), "vaccinations": parquet_ref(folder, "vaccination_reports")}
+    root = shared_dir(spark, "coverage")
+    tables.store_view(spark, root, STORED_COVERAGE_VIEW, COVERAGE_VIEW_SPARK_SQL.format(**refs))
+    return tables.open_view(spark.newSession(), root, STORED_COVERAGE_VIEW)
+
+
 def parquet_ref(folder: str, name: str) -> str:
     return "parquet.`" + tables.table_path(folder, name).replace("`", "``") + "`"
 

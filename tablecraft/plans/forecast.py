@@ -1,20 +1,20 @@
 """Short-term forecasts of each country's daily new cases and doses, chosen by held-out error.
 
-Two simple forecasters are fitted per country on the last ``window_days`` of its
-daily series: a flat level (the window's mean) and a damped trend (the fitted
-line's value at the last day plus a slope whose effect fades by ``DAMPING`` per
-day ahead). Which one a country gets is decided on its own history: both are
-fitted on the window ending ``horizon`` days before the last report and scored
-on those last days; the one with the smaller mean absolute error is refitted on
-the latest window and projected ``horizon`` days ahead, floored at zero.
-
-Everything is grouped aggregates (``regr_slope``, ``regr_intercept``, ``avg``)
-and joins on location; no series is collected.
+Two simple forecasters are fitted per country on its whole daily series, whose days count
+less with age and hardly after four weeks: a flat level (the mean) and a damped trend (the
+fitted line's value at the last day plus a slope whose effect fades by ``DAMPING`` per
+day ahead). Which one a country gets is decided on its own history: both are fitted up to
+``horizon`` days before the last report and scored on those last days; the one with the
+smaller mean absolute error is refitted on everything and projected ``horizon`` days
+ahead, floored at zero.
+
+The table is read once and summed per country and day. All fits are sums over a country's
+days, so their size is bounded by the calendar; no series is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.expressions import parse_count
@@ -22,7 +22,9 @@ from tablecraft.plans.epidemic import countries
 from tablecraft.sources.tables import read_table
 
 FORECAST_DAYS = 14
-FIT_WINDOW_DAYS = 28
+# Age in days at which a report counts half, and how steeply its weight fades around that.
+HALF_WEIGHT_DAYS = 28
+FADING = 12
 # Share of the slope's effect kept from one day ahead to the next.
 DAMPING = 0.8
 
@@ -34,103 +36,72 @@ def daily_cases(cases: DataFrame) -> DataFrame:
     )
 
 
-def fit_window(daily: DataFrame, ends: DataFrame, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
-    """Per location: mean, slope and line value at ``end`` over the ``window_days`` up to ``end``.
+def _fit(x: Column, y: Column) -> Column:
+    """(mean, slope, level) of a country's days up to ``x`` = 0, newer days counting more."""
+    weight = F.when((x <= 0) & y.isNotNull(), 1 / (1 + F.pow(-x / F.lit(float(HALF_WEIGHT_DAYS)), F.lit(FADING))))
+    total = lambda value: F.sum(weight * value).over(Window.partitionBy("location"))
+    n, mean_x, mean_y = total(F.lit(1.0)), total(x) / total(F.lit(1.0)), total(y) / total(F.lit(1.0))
+    spread = total(x * x) / n - mean_x * mean_x
+    slope = F.when(spread > 1e-9, (total(x * y) / n - mean_x * mean_y) / spread)
+    return F.struct(mean_y.alias("mean"), slope.alias("slope"), (mean_y - slope * mean_x).alias("level"))
 
-    ``ends`` holds (location, end). Days are numbered relative to ``end``.
-    """
-    rows = daily.join(ends, "location").withColumn("x", F.datediff("day", "end"))
-    recent = rows.filter((F.col("x") > -window_days) & (F.col("x") <= 0) & F.col("new_cases").isNotNull())
-    return recent.groupBy("location", "end").agg(
-        F.avg("new_cases").alias("mean"),
-        F.regr_slope("new_cases", "x").alias("slope"),
-        F.regr_intercept("new_cases", "x").alias("level"),
-    )
+
+def _flat(fit: Column) -> Column:
+    return F.greatest(fit["mean"], F.lit(0.0))
 
 
-def _damped_steps(h: Column) -> Column:
-    """Sum of DAMPING**i for i = 1..h: how far the slope carries by day h."""
+def _trend(fit: Column, h: Column) -> Column:
+    """The line at its last day plus what the slope adds until day ``h``, the sum of DAMPING**i for i = 1..h."""
     phi = F.lit(DAMPING)
-    return phi * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)
+    steps = phi * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)
+    return F.greatest(F.coalesce(fit["level"] + fit["slope"] * steps, fit["mean"]), F.lit(0.0))
 
 
-def _flat(fit_prefix: str = "") -> Column:
-    return F.greatest(F.col(fit_prefix + "mean"), F.lit(0.0))
+def fitted(daily: DataFrame, horizon: int, hidden: int = 0) -> DataFrame:
+    """``daily`` with x, the days since the last known one, and each country's fit and chosen method.
 
+    The last ``hidden`` days of each country count as unknown and have a positive x.
+    """
+    country = Window.partitionBy("location")
+    x, y = F.col("x"), F.col("new_cases")
+    placed = daily.withColumn("x", F.datediff("day", F.max("day").over(country)) + hidden)
+    fits = placed.withColumns({"fit": _fit(x, y), "inner": _fit(x + horizon, y)})
+    scored = (x > -horizon) & (x <= 0)
+    error = lambda guess: F.avg(F.when(scored, F.abs(guess - y))).over(country)
+    better = error(_trend(F.col("inner"), x + horizon)) < error(_flat(F.col("inner")))
+    return fits.withColumn("method", F.when(better, F.lit("trend")).otherwise(F.lit("flat"))).drop("inner")
 
-def _trend(h: Column, fit_prefix: str = "") -> Column:
-    slope, level = F.col(fit_prefix + "slope"), F.col(fit_prefix + "level")
-    line = F.when(slope.isNull(), F.col(fit_prefix + "mean")).otherwise(level + slope * _damped_steps(h))
-    return F.greatest(line, F.lit(0.0))
 
+def _value(h: Column) -> Column:
+    return F.when(F.col("method") == "trend", _trend(F.col("fit"), h)).otherwise(_flat(F.col("fit")))
 
-def choose_method(daily: DataFrame, asof: DataFrame, horizon: int, window_days: int) -> DataFrame:
-    """Per location, 'trend' or 'flat': whichever scored better on the last ``horizon`` days before ``asof``."""
-    inner_end = asof.select("location", F.date_sub("asof", horizon).alias("end"))
-    fit = fit_window(daily.join(inner_end, "location").filter(F.col("day") <= F.col("end")).drop("end"), inner_end,
-                     window_days)
-    scored = (
-        daily.join(asof, "location")
-        .join(fit, "location")
-        .filter((F.col("day") > F.col("end")) & (F.col("day") <= F.col("asof")) & F.col("new_cases").isNotNull())
-        .withColumn("h", F.datediff("day", "end"))
-    )
-    errors = scored.groupBy("location").agg(
-        F.avg(F.abs(_flat() - F.col("new_cases"))).alias("flat_err"),
-        F.avg(F.abs(_trend(F.col("h")) - F.col("new_cases"))).alias("trend_err"),
-    )
-    pick = F.when(F.col("trend_err") < F.col("flat_err"), F.lit("trend")).otherwise(F.lit("flat"))
-    return asof.join(errors, "location", "left").select("location", F.coalesce(pick, F.lit("flat")).alias("method"))
-
-
-def forecast_from(
-    daily: DataFrame, asof: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS
-) -> DataFrame:
-    """Forecast rows for the ``horizon`` days after each location's ``asof`` day, using data up to it."""
-    known = daily.join(asof, "location").filter(F.col("day") <= F.col("asof")).select("location", "day", "new_cases")
-    method = choose_method(known, asof, horizon, window_days)
-    fit = fit_window(known, asof.withColumnRenamed("asof", "end"), window_days)
-    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day")
-    rows = fit.join(method, "location").select("*", h)
-    value = F.when(F.col("method") == "trend", _trend(F.col("horizon_day"))).otherwise(_flat())
-    return rows.select(
-        "location",
-        F.date_add("end", F.col("horizon_day")).alias("day"),
-        "horizon_day",
-        value.alias("forecast_new_cases"),
-        "method",
-        F.col("mean").alias("baseline"),
-    )
+
+def forecast_daily(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
+    """Forecast rows (location, forecast_date, horizon_day, value, method) after each country's last day."""
+    last = fitted(daily, horizon).filter((F.col("x") == 0) & F.col("fit.mean").isNotNull())
+    rows = last.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
+    ahead = F.date_add("day", F.col("horizon_day")).cast("timestamp_ntz")
+    return rows.select("location", ahead.alias("forecast_date"), "horizon_day", _value(F.col("horizon_day")).alias("value"), "method")
 
 
-def case_trend_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
+def case_trend_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Forecast rows (location, forecast_date, horizon_day, forecast_new_cases, method)."""
-    daily = daily_cases(cases)
-    asof = daily.groupBy("location").agg(F.max("day").alias("asof"))
-    out = forecast_from(daily, asof, horizon, window_days)
-    return out.select(
-        "location", F.col("day").cast("timestamp_ntz").alias("forecast_date"), "horizon_day", "forecast_new_cases",
-        "method",
-    )
+    return forecast_daily(daily_cases(cases), horizon).withColumnRenamed("value", "forecast_new_cases")
 
 
-def case_trend_backtest(cases: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS) -> DataFrame:
+def case_trend_backtest(cases: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Held-out check of the whole forecast procedure: each country's last ``horizon`` days are hidden.
 
     The forecast (method choice included) is made from the days before the cut
     and compared with what was reported on the hidden days. ``forecast_mae`` is
-    its mean absolute error; ``naive_mae`` that of repeating the window's mean,
-    the baseline the procedure has to match or beat.
+    its mean absolute error; ``naive_mae`` that of repeating the mean, the
+    baseline the procedure has to match or beat.
     """
-    daily = daily_cases(cases)
-    asof = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("asof"))
-    pred = forecast_from(daily, asof, horizon, window_days)
-    actual = daily.filter(F.col("new_cases").isNotNull())
-    scored = pred.join(actual, ["location", "day"])
-    return scored.groupBy("location", "method").agg(
+    hidden = fitted(daily_cases(cases), horizon, hidden=horizon).filter((F.col("x") > 0) & F.col("new_cases").isNotNull())
+    return hidden.filter(F.col("fit.mean").isNotNull()).groupBy("location", "method").agg(
         F.count(F.lit(1)).alias("days_scored"),
-        F.avg(F.abs(F.col("forecast_new_cases") - F.col("new_cases"))).alias("forecast_mae"),
-        F.avg(F.abs(F.greatest(F.col("baseline"), F.lit(0.0)) - F.col("new_cases"))).alias("naive_mae"),
+        F.avg(F.abs(_value(F.col("x")) - F.col("new_cases"))).alias("forecast_mae"),
+        F.avg(F.abs(_flat(F.col("fit")) - F.col("new_cases"))).alias("naive_mae"),
     )
 
 
@@ -153,17 +124,9 @@ def daily_doses(vaccinations: DataFrame) -> DataFrame:
     )
 
 
-def vaccination_dose_forecast(
-    vaccinations: DataFrame, horizon: int = FORECAST_DAYS, window_days: int = FIT_WINDOW_DAYS
-) -> DataFrame:
+def vaccination_dose_forecast(vaccinations: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Forecast of daily doses per country for ``horizon`` days, chosen like the case forecast."""
-    daily = daily_doses(vaccinations)
-    asof = daily.groupBy("location").agg(F.max("day").alias("asof"))
-    out = forecast_from(daily, asof, horizon, window_days)
-    return out.select(
-        "location", F.col("day").cast("timestamp_ntz").alias("forecast_date"), "horizon_day",
-        F.col("forecast_new_cases").alias("forecast_doses"), "method",
-    )
+    return forecast_daily(daily_doses(vaccinations), horizon).withColumnRenamed("value", "forecast_doses")
 
 
 def vaccination_dose_forecast_job(spark: SparkSession, folder: str) -> DataFrame:

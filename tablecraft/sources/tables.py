@@ -126,6 +126,24 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def store_view(spark: SparkSession, root: str, name: str, query: str) -> None:
+    """Keep the SQL text of view ``name`` under ``root``, where later sessions find it.
+
+    The text is appended; the latest one of a name counts.
+    """
+    row = spark.range(1).select(F.lit(name).alias("name"), F.lit(query).alias("query"), F.current_timestamp().alias("stored_at"))
+    row.write.mode("append").parquet(f"{root}/views")
+
+
+def open_view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the stored view ``name``: its query over the tables as they are now."""
+    found = spark.read.parquet(f"{root}/views").filter(F.col("name") == name).agg(F.max_by("query", "stored_at")).first()[0]
+    if found is None:
+        raise ValueError(f"no stored view {name}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS {found}")
+    return spark.table(name)
+
+
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as catalog table ``name``, replacing its previous contents.
 

@@ -26,6 +26,14 @@ def _damped(h):
     return sum(forecast.DAMPING ** i for i in range(1, h + 1))
 
 
+def _direct_fit(ys):
+    """Mean, slope and last value of the weighted line through a series."""
+    age = np.arange(len(ys))[::-1]
+    weights = 1 / (1 + (age / forecast.HALF_WEIGHT_DAYS) ** forecast.FADING)
+    slope, level = np.polyfit(-age, ys, 1, w=np.sqrt(weights))
+    return np.average(ys, weights=weights), slope, level
+
+
 def test_forecast_matches_direct_fit(spark):
     d0 = dt.datetime(2021, 3, 1)
     rows = []
@@ -38,8 +46,8 @@ def test_forecast_matches_direct_fit(spark):
     got = forecast.case_trend_forecast(cases).orderBy("location", "horizon_day").collect()
     assert len(got) == 28 and {r.method for r in got} == {"trend"}
     for loc in ("A", "B"):
-        ys = [r[3] for r in rows if r[1] == loc and r[3] is not None][-28:]
-        slope, intercept = np.polyfit(np.arange(-27, 1), ys, 1)
+        ys = [r[3] for r in rows if r[1] == loc and r[3] is not None]
+        _, slope, intercept = _direct_fit(ys)
         mine = [r.forecast_new_cases for r in got if r.location == loc]
         want = [max(0.0, intercept + slope * _damped(h)) for h in range(1, 15)]
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
@@ -58,7 +66,7 @@ def test_level_series_forecast_stays_at_level(spark):
     # whichever method wins on this noise, the forecast stays near the level
     assert all(abs(r.forecast_new_cases - 50) < 20 for r in got)
     if got[0].method == "flat":
-        assert all(r.forecast_new_cases == pytest.approx(np.mean(ys[-28:])) for r in got)
+        assert all(r.forecast_new_cases == pytest.approx(_direct_fit(ys)[0]) for r in got)
 
 
 def test_backtest_matches_direct_computation(spark):
@@ -69,12 +77,11 @@ def test_backtest_matches_direct_computation(spark):
     cases = spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, new_cases double")
     got = forecast.case_trend_backtest(cases).first()
     known, hidden = ys[:46], ys[46:]
-    fit = known[-28:]
-    slope, intercept = np.polyfit(np.arange(-27, 1), fit, 1)
+    mean, slope, intercept = _direct_fit(known)
     preds = [max(0.0, intercept + slope * _damped(h)) for h in range(1, 15)]
     assert got.method == "trend" and got.days_scored == 14
     assert got.forecast_mae == pytest.approx(np.mean(np.abs(np.array(preds) - hidden)), rel=1e-9)
-    assert got.naive_mae == pytest.approx(np.mean(np.abs(np.mean(fit) - np.array(hidden))), rel=1e-9)
+    assert got.naive_mae == pytest.approx(np.mean(np.abs(mean - np.array(hidden))), rel=1e-9)
     assert got.forecast_mae < got.naive_mae
 
 
@@ -96,8 +103,7 @@ def test_dose_forecast_uses_case_procedure(spark):
     )
     got = forecast.vaccination_dose_forecast(vacc).orderBy("horizon_day").collect()
     assert len(got) == 14 and got[0].method == "trend"
-    ys = [1000.0 + 20 * i for i in range(32, 60)]
-    slope, intercept = np.polyfit(np.arange(-27, 1), ys, 1)
+    _, slope, intercept = _direct_fit([1000.0 + 20 * i for i in range(60)])
     assert got[0].forecast_doses == pytest.approx(intercept + slope * _damped(1), rel=1e-9)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import subprocess
 import sys
 
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions import expressions as X
-from tablecraft.plans import ingest, pricing, transit
+from tablecraft.plans import epidemic, ingest, pricing, transit
 from tablecraft.plans.epidemic import continent_vaccination_coverage
 from tablecraft.plans.incremental import SaleRecordStore, append_attempt, read_attempts
+from tablecraft.session import shared_dir
 from tablecraft.sources import tables
 from tablecraft.sources.tables import schema_of
 from tablecraft.streaming import rides as sr
@@ -141,3 +143,15 @@ def test_price_model_takes_any_number_of_cities(spark):
     found = pricing.sale_price_model(sales)
     low, high = found.agg(F.min("predicted_price"), F.max("predicted_price")).first()
     assert 90_000 < low <= high < 120_000
+
+
+def test_a_stored_view_follows_its_tables_in_later_sessions(spark, data_root, tmp_path):
+    for size in ("sf0.001", "sf0.01"):
+        for name in ("case_reports", "vaccination_reports"):
+            shutil.copyfile(f"{data_root}/{size}/{name}.parquet", tmp_path / f"{name}.parquet")
+        # the view of the first round reads the tables that the second one brings
+        opened = epidemic.stored_coverage_view_job(spark, str(tmp_path)) if size == "sf0.001" else opened.sparkSession.table(epidemic.STORED_COVERAGE_VIEW)
+        rows = epidemic.vaccination_coverage_view_job(spark, str(tmp_path)).count()
+        assert opened.count() == rows > 0
+    with pytest.raises(ValueError, match="no stored view"):
+        tables.open_view(spark, shared_dir(spark, "coverage"), "missing")
