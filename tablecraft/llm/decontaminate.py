@@ -130,7 +130,9 @@ def _joined(docs: DataFrame, grams: DataFrame, name: str) -> DataFrame:
     digest = spare_name(docs, "digest")
     texts = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), words(F.col("text")).alias("tokens"))
     places = [
-        texts.where(F.size("tokens") >= n).select("digest", F.explode(F.sequence(F.lit(1), F.size("tokens") - n + 1)).alias("start"), "tokens").select(
+        texts.where(F.size("tokens") >= n)
+        .select("digest", F.explode(F.sequence(F.lit(1), F.size("tokens") - n + 1)).alias("start"), "tokens")
+        .select(
             "digest", "start", (F.col("start") + n).alias("stop"), F.slice("tokens", F.col("start"), n).alias("gram")
         )
         for n in lengths

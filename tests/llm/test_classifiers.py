@@ -60,7 +60,8 @@ def test_nothing_to_learn_from(odd_docs, no_docs, spark):
 
 
 def test_scores_of_odd_texts(clashing_docs, spark):
-    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(60)] + [(3, 1, 0), (3, 0, 0), (None, 1, 0), (4, None, 0)], "doc_id BIGINT, quality INT, toxic INT")
+    rows = [(i, i % 2, 0) for i in range(60)] + [(3, 1, 0), (3, 0, 0), (None, 1, 0), (4, None, 0)]
+    labels = spark.createDataFrame(rows, "doc_id BIGINT, quality INT, toxic INT")
     model = quality.train(clashing_docs, labels)
     rows = quality.with_quality(clashing_docs, model, "quality_score").collect()
     assert len(rows) == clashing_docs.count() and all(0 <= r["quality_score"] <= 1 for r in rows)

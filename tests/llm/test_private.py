@@ -25,7 +25,8 @@ def test_surrogates_keep_type_format_and_coreference(spark):
     assert names[1].lower() in private.GIVEN["latin"]["f"] and names[3].lower() in private.GIVEN["latin"]["m"]
     later = re.fullmatch(r"(\S+) called (\+44 \(\d{3}\) \d{3}-\d{4}); card (\d{4} \d{4} \d{4} \d{4})\.", two)
     assert later[1] == names[5].upper() and later[3] != "4720 8439 5632 7690" and "555-0199" not in two
-    assert re.fullmatch(r'token = "[0-9a-f]{40}" Господин [А-Я]\w+ [А-Я]\w+', three) and "9233a8" not in three and "Петров" not in three
+    assert re.fullmatch(r'token = "[0-9a-f]{40}" Господин [А-Я]\w+ [А-Я]\w+', three)
+    assert "9233a8" not in three and "Петров" not in three
     assert four == texts[3]
     assert replaced(spark, texts) == [one, two, three, four] != replaced(spark, texts, "other")
 
