@@ -146,11 +146,15 @@ def test_price_model_takes_any_number_of_cities(spark):
 
 
 def test_a_stored_view_follows_its_tables_in_later_sessions(spark, data_root, tmp_path):
+    opened = None
     for size in ("sf0.001", "sf0.01"):
         for name in ("case_reports", "vaccination_reports"):
             shutil.copyfile(f"{data_root}/{size}/{name}.parquet", tmp_path / f"{name}.parquet")
-        # the view of the first round reads the tables that the second one brings
-        opened = epidemic.stored_coverage_view_job(spark, str(tmp_path)) if size == "sf0.001" else opened.sparkSession.table(epidemic.STORED_COVERAGE_VIEW)
+        # stored over the smaller tables, the view then reads the larger ones put in their place
+        if opened is None:
+            opened = epidemic.stored_coverage_view_job(spark, str(tmp_path))
+        else:
+            opened = opened.sparkSession.table(epidemic.STORED_COVERAGE_VIEW)
         rows = epidemic.vaccination_coverage_view_job(spark, str(tmp_path)).count()
         assert opened.count() == rows > 0
     with pytest.raises(ValueError, match="no stored view"):

@@ -23,8 +23,8 @@ def test_stop_search_shows_every_route_of_a_matching_stop(spark):
     route_stops = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (2, 99), (3, 10)], "stop_id BIGINT, route_id BIGINT")
     routes = spark.createDataFrame([(10, 1), (11, 0), (12, 1)], "route_id BIGINT, is_normal INT")
     frequencies = spark.createDataFrame([(10, 13), (12, 6)], "route_id BIGINT, weekday_freq INT")
-    found = [(r["stop_id"], r["route_id"], r["route_type"], r["weekday_freq"], r["frequency_band"]) for r in T.stop_search(stops, route_stops, routes, frequencies).collect()]
-    assert found == [
+    found = T.stop_search(stops, route_stops, routes, frequencies).drop("description", "address")
+    assert [tuple(r) for r in found.collect()] == [
         (4, None, "Express", None, "Low"),  # on no route
         (2, 12, "Normal", 6, "Medium"),
         (2, None, "Express", None, "Low"),  # route 99 is unknown
