@@ -1,8 +1,10 @@
 r"""Personal data: detected entities are replaced by consistent surrogates.
 
-Detected are e-mail addresses, telephone numbers, IPv4 addresses, long digit runs such as
-card and account numbers, IBANs, hexadecimal secrets, access keys, and the names after a
-form of address (``Mrs. Ada Lane``, ``Herr Braun``).
+Detected are e-mail addresses, international and national telephone numbers, national
+identity numbers, IPv4 addresses, long digit runs such as card and account numbers, IBANs,
+hexadecimal secrets, access keys, and the names after a form of address (``Mrs. Ada Lane``,
+``Herr Braun``). The words of such a name are also replaced wherever else the same document
+has them with a capital, so ``Ada Lane`` and ``Lane`` stay the same person.
 
 A surrogate depends on a secret key and the entity alone, so one entity gets the same
 surrogate in every document. It has the entity's type and format: digits stand for
@@ -47,6 +49,8 @@ SYLLABLES = {
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
+# One word of a name, without the 's of a possessive.
+WORD = r"\p{Lu}(?:\p{L}|['-](?!s\b)(?=\p{L}))+"
 TITLE = rf"\b(?:{'|'.join((*MALE, *FEMALE, *NEUTRAL))})\b\.?"
 PATTERNS = {
     "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -57,7 +61,13 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"{TITLE} \p{{Lu}}[\p{{L}}'-]+(?: (?!{TITLE})\p{{Lu}}[\p{{L}}'-]+)?",
+    # with an area code in three digits, with a leading 0, in pairs after a leading 0, or with a leading 8
+    "local": r"(?<![\w.,+-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])(?:\d{3,4}[ .-]?\d{3,5}|\d{5,8})"
+    r"|0\d(?:[ .-]\d{2}){4}|0\d{9,10}|8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d{2}[ -]?\d{2}|[6-9]\d{2} (?:\d{3} \d{3}|\d{2} \d{2} \d{2}))(?![\w]|[.,-]\d)",
+    # in groups of 3-2-4 or 3-3-3-2 digits, or digits with check letters
+    "identity": r"(?<![\w.,+-])(?:\d{3}-\d{2}-\d{4}|\d{3} \d{2} \d{4}|\d{3}-\d{3}-\d{3}[ -]\d{2}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]"
+    r"|\d{8}-?[A-Z]|[XYZ]-?\d{7}-?[A-Z])(?![\w]|[.,-]\d)",
+    "name": rf"{TITLE} {WORD}(?: (?!{TITLE}){WORD})?",
 }
 ANY = "|".join(PATTERNS.values())
 # Every pattern needs one of these; most texts have none and are not searched further.
@@ -70,11 +80,33 @@ def find_private(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(none)
 
 
-def entity_parts(match: Column) -> Column:
+def name_parts(matches: Column) -> Column:
+    """The words of the names among detected strings, as parts with a kind."""
+    names = F.filter(matches, lambda m: m.rlike(f"^{TITLE} "))
+    return F.array_distinct(F.filter(F.flatten(F.transform(names, lambda m: entity_parts(m))), lambda p: p["kind"].isNotNull()))
+
+
+def with_names(names: Column) -> Column:
+    """The pattern of a document: all entities, and the words of its ``names`` on their own."""
+    words = F.flatten(F.transform(names, lambda p: F.array(p["plain"], F.upper(p["plain"]), F.initcap(p["plain"]))))
+    # longer words come before their beginnings
+    either = F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
+    bare = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, bare).otherwise(F.lit(ANY))
+
+
+def bare_kind(match: Column, names: Column) -> Column:
+    """The kind of a name's word on its own, by its first mention in ``names``; empty for all else."""
+    same = F.filter(names, lambda p: p["entity"] == F.lower(match))
+    return F.coalesce(F.get(same, 0)["kind"], F.lit(""))
+
+
+def entity_parts(match: Column, bare: Column | None = None) -> Column:
     """The parts of a detected string that are replaced: an array of (plain, kind, entity).
 
     Names have a part for each word, everything else has one. ``entity`` is what all
-    spellings share; parts without a kind, the forms of address, stay as they are.
+    spellings share; parts without a kind, the forms of address, stay as they are. ``bare``
+    is the kind of a name's word on its own, else empty.
     """
 
     def part(plain: Column, kind: Column) -> Column:
@@ -87,6 +119,7 @@ def entity_parts(match: Column) -> Column:
     kind = F.lit("number")
     for name in reversed([k for k in PATTERNS if k not in ("name", "number")]):
         kind = F.when(match.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
+    kind = kind if bare is None else F.when(bare != "", bare).otherwise(kind)
     return F.when(match.rlike(f"^{TITLE} "), F.transform(pieces, of_name)).otherwise(F.array(part(match, kind)))
 
 
@@ -138,6 +171,7 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         .when(kind == "key", keeping("(?:akia|gh[pousr]_|sk-)"))
         .when(kind == "iban", keeping("[a-z]{2}"))
         .when(kind == "phone", keeping(r"\+\d{1,3}(?=[ .(-])"))
+        .when(kind == "local", keeping(r"\(?[018]"))
         .when(kind == "family", scripted(lambda script: family(script, 4 + attempt)))
         .when(F.startswith(kind, F.lit("given")), scripted(given))
         .otherwise(shaped(entity))
@@ -174,13 +208,14 @@ def _cased(text: Column, like: Column) -> Column:
 
 
 def _replacements(matches: DataFrame, key: str) -> DataFrame:
-    """The replacement of every distinct detected string: (match, replacement)."""
-    parts = matches.select("match", F.posexplode(entity_parts(F.col("match"))).alias("at", "part")).select("match", "at", "part.*")
+    """The replacement of every distinct detected string: (match, bare, replacement)."""
+    parts = matches.select("match", "bare", F.posexplode(entity_parts(F.col("match"), F.col("bare"))).alias("at", "part"))
+    parts = parts.select("match", "bare", "at", "part.*")
     entities = saved(parts.where("kind IS NOT NULL").select("kind", "entity").distinct(), "entities")
     known = parts.join(assign_surrogates(entities, key), ["kind", "entity"], "left")
     told = F.coalesce(_cased(F.col("surrogate"), F.col("plain")), "plain")
-    joined = known.groupBy("match").agg(F.sort_array(F.collect_list(F.struct("at", told.alias("text")))).alias("parts"))
-    return joined.select("match", F.array_join("parts.text", " ").alias("replacement"))
+    joined = known.groupBy("match", "bare").agg(F.sort_array(F.collect_list(F.struct("at", told.alias("text")))).alias("parts"))
+    return joined.select("match", "bare", F.array_join("parts.text", " ").alias("replacement"))
 
 
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
@@ -188,20 +223,23 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
 
     Only documents with an entity are shuffled; the others pass straight through.
     """
-    found, row, new = (spare_name(docs, n) for n in ("found_", "row_", "new_"))
+    found, row, new, names, pattern = (spare_name(docs, n) for n in ("found_", "row_", "new_", "names_", "pattern_"))
     searched = docs.withColumn(found, F.coalesce(find_private(F.col("text")), F.array().cast("array<string>")))
     clean = searched.where(F.size(found) == 0).drop(found)
+    dirty = searched.where(F.size(found) > 0).withColumn(names, name_parts(F.col(found))).withColumn(pattern, with_names(F.col(names)))
+    again = F.when(F.size(names) > 0, F.regexp_extract_all("text", F.col(pattern), F.lit(0))).otherwise(F.col(found))
     # written once, so that the row numbers hold for good
-    affected = saved(searched.where(F.size(found) > 0).withColumn(row, F.monotonically_increasing_id()), "private")
-    places = affected.select(F.col(row).alias("row"), F.posexplode(found).alias("at", "match"))
-    known = _replacements(places.select("match").distinct(), key)
+    affected = saved(dirty.withColumn(found, again).withColumn(row, F.monotonically_increasing_id()), "private")
+    places = affected.select(F.col(row).alias("row"), names, F.posexplode(found).alias("at", "match"))
+    places = places.select("row", "at", "match", bare_kind(F.col("match"), F.col(names)).alias("bare"))
+    known = _replacements(places.select("match", "bare").distinct(), key)
     by_row = (
-        places.join(known, "match")
+        places.join(known, ["match", "bare"])
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("at", "replacement"))).alias(new))
         .withColumnRenamed("row", row)
     )
-    gaps = F.split("text", ANY)
+    gaps = F.split("text", F.col(pattern))
     text = F.array_join(
         F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col(new)["replacement"], i), F.lit("")))), ""
     )

@@ -31,6 +31,28 @@ def test_surrogates_keep_type_format_and_coreference(spark):
     assert replaced(spark, texts) == [one, two, three, four] != replaced(spark, texts, "other")
 
 
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # all persons are invented for the test
+    texts = ["Mrs. Ada Lane wrote. Later Ada Lane called; Lane's car, ADA, a lane, Laner.", "Ada Lane", "Mr. Lane's car and Lane."]
+    one, two, three = replaced(spark, texts)
+    told = re.fullmatch(r"Mrs\. (\w+) (\w+) wrote\. Later (\w+) (\w+) called; (\w+)'s car, (\w+), a lane, Laner\.", one)
+    assert told[1] == told[3] != "Ada" and told[2] == told[4] == told[5] != "Lane" and told[6] == told[1].upper()
+    assert two == texts[1] and three == f"Mr. {told[2]}'s car and {told[2]}."
+
+
+def test_national_numbers_are_replaced(spark):
+    # all numbers are invented for the test
+    numbers = ["123-45-6789", "555 123 4567", "020 7946 0958", "(030) 12345678", "0171/2345678", "01 23 45 67 89", "612 345 678"]
+    numbers += ["8 (495) 123-45-67", "12345678Z", "AB 12 34 56 C", "112-233-445 95"]
+    plain = ["on 01-02-2024 or 01.02.2024", "1,234,567 of 2024-01-31", "from 1990 to 2024", "1 234 567 people", "0123 4567 8901 2345"]
+    found = replaced(spark, [f"No. {n}, see" for n in numbers] + plain)
+    shape = lambda t: re.sub("[A-Z]", "A", re.sub(r"\d", "9", t))
+    for number, new in zip(numbers, found):
+        assert number not in new and shape(new) == shape(f"No. {number}, see")
+    assert found[len(numbers) : -1] == plain[:-1]
+    assert not set(plain[-1].split()) & set(found[-1].split())
+
+
 def test_distinct_entities_stay_distinct(spark):
     """All addresses of one short form: many first draws collide."""
     text = " ".join(f"a{i:02d}@x.test" for i in range(100)) + " " + " ".join(f"Mr. {c}x" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
