@@ -15,12 +15,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import cleaning, epidemic, forecast, ingest, networks, pricing, transit
+from tablecraft.plans import (
+    audit,
+    cleaning,
+    comparables,
+    epidemic,
+    forecast,
+    ingest,
+    journeys,
+    networks,
+    panels,
+    pricing,
+    riders,
+    transit,
+)
 from tablecraft.session import build_session
 from tablecraft.sources.tables import write_table
 from tablecraft.streaming import jobs as stream_jobs
 
-MODULES = (transit, epidemic, cleaning, networks, ingest, forecast, pricing, stream_jobs)
+MODULES = (transit, journeys, riders, epidemic, panels, cleaning, comparables, audit, networks, ingest, forecast, pricing, stream_jobs)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

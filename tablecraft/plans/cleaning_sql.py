@@ -194,3 +194,33 @@ SELECT city, quarter, pairs, quarterly_growth,
                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index
 FROM q
 """
+
+CLEANING_CHANGE_LOG_SQL = f"""
+WITH filled AS ({_FILLED}),
+kept AS (
+    SELECT unique_id, MIN(unique_id) OVER (
+        PARTITION BY parcel_id, property_address, sale_price, CAST(sale_date AS DATE), legal_reference) AS kept_id FROM filled)
+SELECT unique_id, 'date' AS change, strftime(sale_date, '%Y-%m-%d %H:%M:%S') AS old_value,
+    strftime(CAST(sale_date AS DATE), '%Y-%m-%d 00:00:00') AS new_value, CAST(NULL AS BIGINT) AS source_id
+FROM housing_records WHERE sale_date <> CAST(sale_date AS DATE)
+UNION ALL
+SELECT h.unique_id, 'address', NULL, f.property_address,
+    (SELECT MIN(b.unique_id) FROM housing_records b WHERE b.parcel_id = h.parcel_id AND b.property_address IS NOT NULL)
+FROM housing_records h JOIN filled f ON h.unique_id = f.unique_id WHERE h.property_address IS NULL AND f.property_address IS NOT NULL
+UNION ALL
+SELECT unique_id, 'vacant', sold_as_vacant, CASE sold_as_vacant WHEN 'Y' THEN 'Yes' ELSE 'No' END, NULL
+FROM housing_records WHERE sold_as_vacant IN ('Y', 'N')
+UNION ALL
+SELECT unique_id, 'duplicate', NULL, NULL, kept_id FROM kept WHERE unique_id <> kept_id
+"""
+
+COMPARABLE_SALES_SQL = f"""
+WITH clean AS ({CLEAN_HOUSING_RECORDS_SQL}),
+pairs AS (
+    SELECT a.unique_id, b.unique_id AS comp_unique_id, b.sale_day AS comp_day, b.sale_price AS comp_price,
+        CAST(ROW_NUMBER() OVER (PARTITION BY a.unique_id ORDER BY b.sale_day DESC, b.unique_id) AS INT) AS comp_rank
+    FROM clean a JOIN clean b ON a.land_use = b.land_use AND trim(a.property_city) = trim(b.property_city)
+        AND a.bedrooms IS NOT DISTINCT FROM b.bedrooms AND a.parcel_id <> b.parcel_id
+        AND b.sale_day < a.sale_day AND b.sale_price IS NOT NULL)
+SELECT unique_id, comp_rank, comp_unique_id, comp_day, comp_price FROM pairs WHERE comp_rank <= 3
+"""

@@ -54,10 +54,18 @@ def stream_late_rides_job(spark: SparkSession, folder: str) -> DataFrame:
     return sr.read_late_rides(spark, _hourly(spark, folder))
 
 
-def stream_dedup_rides_job(spark: SparkSession, folder: str) -> DataFrame:
+def _dedup(spark: SparkSession, folder: str) -> str:
     out, ck = job_dirs(spark, "dedup_rides", folder)
     _finish(sr.start_dedup_rides(stream_table(spark, folder, "card_rides"), out, ck))
-    return sr.read_dedup_rides(spark, out)
+    return out
+
+
+def stream_dedup_rides_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sr.read_dedup_rides(spark, _dedup(spark, folder))
+
+
+def stream_card_journeys_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sr.read_card_journeys(spark, _dedup(spark, folder))
 
 
 def stream_card_ride_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecraft.functions import expressions as X
 from tablecraft.operators.relational import top_k_per_group
+from tablecraft.plans.journeys import card_journeys
 from tablecraft.plans.transit import TRAFFIC_TOP_K, TRAFFIC_YEARS, stop_traffic
 from tablecraft.streaming.sinks import BatchCounts, UpsertLog
 
@@ -116,6 +117,15 @@ def read_dedup_rides(spark: SparkSession, out: str) -> DataFrame:
     return earliest_copies(spark.read.parquet(f"{out}/rides"))
 
 
+def read_card_journeys(spark: SparkSession, out: str) -> DataFrame:
+    """Journeys from the rides that ``start_dedup_rides`` has logged so far.
+
+    A late ride can join two journeys at any time, so no journey is ever final; they are
+    put together on reading.
+    """
+    return card_journeys(spark.read.parquet(f"{out}/rides"))
+
+
 def start_card_ride_counts(rides: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-card ride count and latest tap-on, upserted into a log as cards change."""
     counts = rides.groupBy("card_id").agg(F.count(F.lit(1)).alias("ride_count"), F.max("tap_on_at").alias("last_tap"))

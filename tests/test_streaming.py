@@ -9,6 +9,7 @@ import pytest
 
 from tablecraft.plans import cleaning_sql, epidemic_sql
 from tablecraft.plans.cleaning import clean_sales
+from tablecraft.plans.journeys_sql import CARD_JOURNEYS_SQL
 from tablecraft.plans.transit import busiest_stops
 from tablecraft.sources.tables import read_table
 from tablecraft.streaming import epidemic as se
@@ -24,6 +25,7 @@ CASES = [
     ("stream_hourly_boardings", J.stream_hourly_boardings_job, S.STREAM_HOURLY_BOARDINGS_SQL),
     ("stream_late_rides", J.stream_late_rides_job, S.STREAM_LATE_RIDES_SQL),
     ("stream_dedup_rides", J.stream_dedup_rides_job, S.STREAM_DEDUP_RIDES_SQL),
+    ("stream_card_journeys", J.stream_card_journeys_job, CARD_JOURNEYS_SQL),
     ("stream_card_ride_counts", J.stream_card_ride_counts_job, S.STREAM_CARD_RIDE_COUNTS_SQL),
     ("stream_daily_totals", J.stream_daily_totals_job, epidemic_sql.DAILY_TOTALS_SQL),
     ("stream_vaccination_coverage", J.stream_vaccination_coverage_job, epidemic_sql.VACCINATION_COVERAGE_SQL),
@@ -92,6 +94,7 @@ def test_ride_streams_resume_after_stop(spark, data_root, tmp_path):
     assert_same_rows(sr.read_late_rides(spark, f"{out}/h"), folder, S.STREAM_LATE_RIDES_SQL)
     assert_same_rows(sr.read_dedup_rides(spark, f"{out}/d"), folder, S.STREAM_DEDUP_RIDES_SQL)
     assert_same_rows(sr.read_card_ride_counts(spark, f"{out}/c"), folder, S.STREAM_CARD_RIDE_COUNTS_SQL)
+    assert_same_rows(sr.read_card_journeys(spark, f"{out}/d"), folder, CARD_JOURNEYS_SQL)
 
 
 def test_case_and_housing_streams_in_parts(spark, data_root, tmp_path):
