@@ -49,11 +49,12 @@ SYLLABLES = {
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-# One word of a name, without the 's of a possessive.
-WORD = r"\p{Lu}(?:\p{L}|['-](?!s\b)(?=\p{L}))+"
+# One word of a name, without the 's of a possessive. Possessive quantifiers keep long words from
+# filling the stack, and an address is only looked for where a run of its signs begins.
+WORD = r"\p{Lu}(?:\p{L}++|['-](?!s\b)(?=\p{L}))++"
 TITLE = rf"\b(?:{'|'.join((*MALE, *FEMALE, *NEUTRAL))})\b\.?"
 PATTERNS = {
-    "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})\b",
@@ -127,6 +128,11 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     """The lower-case surrogate of an entity at its ``attempt``-th draw, from 0."""
     seed = F.concat_ws("\x1f", F.lit(key), kind, entity, F.lit(str(attempt)))
     stream = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("\x1f")), 256))
+    # as an element of an array, the key stream is computed once and not for every letter
+    return F.transform(F.array(stream), lambda drawn: _from_stream(drawn, kind, entity, attempt))[0]
+
+
+def _from_stream(stream: Column, kind: Column, entity: Column, attempt: int) -> Column:
 
     def number(at: Column | int) -> Column:
         """The ``at``-th number below 256 of the key stream, which repeats after 64."""

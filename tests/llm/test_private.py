@@ -53,6 +53,16 @@ def test_national_numbers_are_replaced(spark):
     assert not set(plain[-1].split()) & set(found[-1].split())
 
 
+def test_words_of_any_length(spark):
+    """Runs without spaces, as in embedded files; all names and addresses are invented for the test."""
+    letters, hyphens, labels = "a" * 200_000, "-b" * 200_000, ".c" * 200_000
+    texts = [f"Mr. A{letters} left", f"Mr. A{hyphens} left", f"{letters} 1", f"x@d{labels} 1", f"{letters}@corp.test", f"1 {hyphens}@", "@" * 200_000, "Mr. Tom.lane@corp.test"]
+    name, hyphened, plain, no_address, address, open_end, signs, glued = replaced(spark, texts)
+    assert name.startswith("Mr. ") and name.endswith(" left") and letters not in name and hyphens not in hyphened
+    assert (plain, open_end, signs) == (texts[2], texts[5], texts[6]) and no_address.endswith(" 1")
+    assert address.endswith("@mail.example.org") and "lane@corp" not in glued
+
+
 def test_distinct_entities_stay_distinct(spark):
     """All addresses of one short form: many first draws collide."""
     text = " ".join(f"a{i:02d}@x.test" for i in range(100)) + " " + " ".join(f"Mr. {c}x" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
