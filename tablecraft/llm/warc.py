@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tablecraft.llm.tables import read, shared_path
 
 CRLF = "\r\n"
+# How a revisit record is to be read: its payload is that of the record it refers to.
+REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -61,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.coalesce(_line("WARC-Target-URI", url), F.lit("")),
         _line("WARC-Date", F.lit(date)),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
-        F.when(revisit, _line("WARC-Refers-To", _page_urn(F.col("first_id")))).otherwise(""),
+        F.when(revisit, F.concat(_line("WARC-Profile", F.lit(REVISIT)), _line("WARC-Refers-To", _page_urn(F.col("first_id"))))).otherwise(""),
         _line("Content-Type", F.lit("text/html; charset=utf-8")),
         _line("Content-Length", F.when(revisit, 0).otherwise(F.col("n_bytes")).cast("string")),
         F.lit(CRLF),

@@ -40,6 +40,7 @@ def test_records_are_complete_and_payloads_stored_once(spark, tmp_path):
         assert r["sha1"] == base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode()
         head, body = bytes(r["record"]).split(b"\r\n\r\n", 1)
         assert body == (r["payload"] if r["type"] == "response" else b"") + b"\r\n\r\n" and int(r["length"]) == len(body) - 4
+        assert (b"\r\nWARC-Profile: " + warc.REVISIT.encode() in head) == (r["type"] == "revisit")
         assert head.count(b"WARC-Type") <= 2 and head.startswith(b"WARC/1.1\r\nWARC-Type: " + r["type"].encode())
     assert sorted((r["id"], r["type"], r["refers"]) for r in records if r["payload"] == b"<p>same") == [
         ("<urn:page:1>", "response", None),
