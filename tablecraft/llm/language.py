@@ -13,6 +13,7 @@ doc_id, text and lang are ignored.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,7 +36,7 @@ SPACE = 32
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For every code point whether it is a letter."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x30000)), bool, 0x30000)
+    return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
 def ngram_profile(text: str) -> np.ndarray | None:
@@ -49,7 +50,7 @@ def ngram_profile(text: str) -> np.ndarray | None:
     found = False
     for start in range(0, len(codes), CHUNK):
         part = codes[start : start + CHUNK + 2]  # n-grams may end in the next chunk
-        part = np.where(letters[np.minimum(part, len(letters) - 1)], part, SPACE)
+        part = np.where(letters[part], part, SPACE)
         own = part[:CHUNK]
         found = found or bool((own != SPACE).any())
         mixed = own * np.uint32(0x9E3779B1)

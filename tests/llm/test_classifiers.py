@@ -70,3 +70,7 @@ def test_scores_of_odd_texts(clashing_docs, spark):
 def test_a_fifth_is_held_out(spark):
     share = spark.range(10_000).agg(F.avg(held_out(F.col("id")).cast("int"))).first()[0]
     assert 0.18 < share < 0.22
+
+
+def test_letters_of_every_plane_count():
+    assert language.ngram_profile("\U00030001") is not None and language.ngram_profile("\U0001F642 1") is None
