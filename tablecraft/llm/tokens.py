@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered by a worker, about 100 MB.
-REMEMBERED = 400_000
+# Words remembered by a worker at most, about 200 MB.
+REMEMBERED = 800_000
 # Characters whose words are looked up together.
 AT_ONCE = 1_000_000
 
@@ -20,43 +21,43 @@ class WordEncoder:
     then those of its words one after another.
     """
 
-    def __init__(self, definition: str, divider: str = "<|endoftext|>"):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.divider = divider
-        self.divider_id = self.tokenizer.token_to_id(divider)
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words in one call, divided by a special token."""
+        """Encode new words in one call; the place of each token in the text tells its word."""
         plain = [w for w in words if "<|" not in w]
-        ids, start = [*self._ids(self.divider.join(plain)), self.divider_id], 0
-        for word in plain:
-            end = ids.index(self.divider_id, start)
-            self.known[word] = _packed(ids[start:end])
-            start = end + 1
-        for word in words.difference(plain):
-            self.known[word] = _packed(self._ids(word))
+        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        ends = np.cumsum([len(w) + 1 for w in plain])
+        start = 0
+        for word, end in zip(plain, (4 * np.searchsorted(places, ends)).tolist()):
+            self.known[word] = ids[start:end]
+            start = end
+        for word in words.difference(plain):  # may hold special tokens
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Words that have not come up for long are forgotten."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        fresh = set().union(*split).difference(self.known)
+        found = [list(map(self.known.get, words)) for words in split]
+        partly = [i for i, parts in enumerate(found) if None in parts]
+        fresh = {w for i in partly for w, part in zip(split[i], found[i]) if part is None}
         if fresh:
-            self._learn(fresh)
-        known = self.known
-        out = [b"".join([known[w] for w in words]) for words in split]
-        if len(known) > REMEMBERED:
-            for word in fresh:
-                del known[word]
+            again = {w: self.older[w] for w in fresh if w in self.older}
+            self.known.update(again)
+            self._learn(fresh.difference(again))
+            for i in partly:
+                found[i] = map(self.known.__getitem__, split[i])
+        out = [b"".join(parts) for parts in found]
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
         return out
 
 
-def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
-
-
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process."""

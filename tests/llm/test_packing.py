@@ -8,8 +8,9 @@ from zlib import crc32
 
 from tokenizers import Tokenizer
 
-from tablecraft.llm import packing
+from tablecraft.llm import packing, tokens
 from tablecraft.llm.tokens import WordEncoder
+from tests.llm.conftest import sentence
 
 
 def contents(plan):
@@ -88,3 +89,15 @@ def test_word_encoder_agrees_on_odd_text():
     texts = ["", " ", "á b\ńc", "it's <|endoftext|> x<|startoftext|>y <| |>", "tab\there nbsp\x1cfs ls", "x" * 5000, "日本語 🙂🙂 ½"]
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert encoder.encode(texts) == [b"".join(i.to_bytes(4, "little") for i in ids) for ids in expected]
+
+
+def test_word_encoder_forgets_and_learns_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        encoder, plain = WordEncoder(file.read()), Tokenizer.from_file(path)
+    rng = random.Random(9)
+    for _ in range(50):
+        texts = [sentence(rng, 4, "abc") for _ in range(3)]
+        expected = [b"".join(i.to_bytes(4, "little") for i in plain.encode(t, add_special_tokens=False).ids) for t in texts]
+        assert encoder.encode(texts) == expected and len(encoder.known) + len(encoder.older) <= 20 + 24
