@@ -7,6 +7,7 @@ code generation; none of them is a Python UDF.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,13 +109,21 @@ def split_first(text: str | Column, sep: str = ",") -> tuple[Column, Column]:
     return before, after
 
 
+def lower_ascii(text: Column) -> Column:
+    """Text with the capitals A to Z lowered; all other letters stay."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def contains_word(text: str | Column, word: str, case_sensitive: bool = False) -> Column:
-    """Substring test; NULL text never matches (returns False, not NULL)."""
+    """Substring test; NULL text never matches (returns False, not NULL).
+
+    Only the capitals A to Z are read as small letters: accented letters are letters of their own.
+    """
     t = col(text)
     if case_sensitive:
         hit = t.contains(word)
     else:
-        hit = F.lower(t).contains(word.lower())
+        hit = lower_ascii(t).contains(word.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
     return F.coalesce(hit, F.lit(False))
 
 

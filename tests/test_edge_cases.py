@@ -60,3 +60,9 @@ def test_sale_time_to_midnight_in_place_and_as_date(spark):
     assert out[0].sale_date == dt.datetime(2020, 3, 1) and out[0].sale_day == dt.date(2020, 3, 1)
     assert out[1].sale_date is None and out[1].sale_day is None
     assert dict(cleaning.standardize_date(df, "sale_date").dtypes)["sale_date"] == "timestamp_ntz"
+
+
+def test_accented_letters_are_other_letters(spark):
+    texts = ["CHANGI Rd", "CHANG\u0130 RD", "chang\u00ed", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(X.contains_word("t", "changi")).collect()
+    assert [r[0] for r in found] == [True, False, False, False]
