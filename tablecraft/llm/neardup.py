@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from tablecraft.llm.bits import key_filter, may_contain
 from tablecraft.llm.components import components
 from tablecraft.llm.shingles import shingle_set
-from tablecraft.llm.tables import read, saved, spare_name
+from tablecraft.llm.tables import read, saved_in_small_batches as saved, spare_name
 
 PERCENT = 80
 COUNTED = 0.25  # share of the hash range whose shingles are counted; prefixes lie in it
 AT_ONCE = 1_000_000  # shingles counted together in a task
+SENT = 4 << 20  # bytes of sets that a worker hands over together
 COMMON = 4  # shingles in so many documents go last in the order, the rarest of them first
 MOST_COMMON = 1 << 17  # so many of them at most; the order is right with any choice
 LIMIT = np.uint64(int(COUNTED * 2**64))
@@ -124,7 +125,10 @@ def describe(docs: DataFrame) -> DataFrame:
     order = np.argsort(shingles)
     common = context.broadcast((shingles[order], len(order) - order))
     filled = context.broadcast(key_filter(repeated, F.col("shingle")))
-    return saved(texts.mapInArrow(_describe(filled, common), NODES), "nodes")
+    nodes = saved(texts.mapInArrow(_describe(filled, common), NODES), "nodes")
+    filled.unpersist()
+    common.unpersist()
+    return nodes
 
 
 def _may_link(batches):
@@ -146,14 +150,24 @@ def _sets(wanted):
     def rows(batches):
         for batch in batches:
             keys = np.asarray(batch.column(0)).view(np.uint64)
+            found, size = [], 0
             for i in np.flatnonzero(may_contain(wanted.value, keys)):
-                own = shingle_set(batch.column(1)[int(i)].as_py())
-                if len(own):
-                    yield pa.RecordBatch.from_pydict({"name": [xxhash.xxh3_128_digest(own.tobytes())], "own": [own.tobytes()]})
+                own = shingle_set(batch.column(1)[int(i)].as_py()).tobytes()
+                if own:
+                    found.append((xxhash.xxh3_128_digest(own), own))
+                    size += len(own)
+                if size > SENT:
+                    yield _named_sets(found)
+                    found, size = [], 0
+            yield _named_sets(found)
 
     return rows
 
 
+def _named_sets(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], ["name", "own"])
+
+
 def _linked(batches):
     for batch in batches:
         keep = []
@@ -175,6 +189,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64(F.col("doc_id"), F.xxhash64("text")).alias("key"), "text")
     sets = keyed.mapInArrow(_sets(passing), "name BINARY, own BINARY").join(wanted, "name").dropDuplicates(["node"])
     sets = saved(sets.select("node", "own"), "sets")
+    passing.unpersist()
     own = lambda c: sets.select(F.col("node").alias(c), F.col("own").alias(f"own_{c}"))
     return saved(left.join(own("a"), "a").join(own("b"), "b").mapInArrow(_linked, PAIRS), "links")
 
@@ -237,16 +252,18 @@ def link_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, component) of all nodes that link with another."""
     first = F.min(F.struct("node", "n", "shingles", "places")).alias("x")
     keys = shared_keys(nodes.groupBy("grp").agg(first).select("x.*"), nodes)
-    links = docs.sparkSession.createDataFrame([], PAIRS)
+    links = docs.sparkSession.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
     joined = links.toDF("id", "component")
     for turn in range(ROUNDS):
-        new = verified(star_pairs(saved(open_keys(keys, joined), "keys"), turn), nodes, docs)
+        still_open = saved(open_keys(keys, joined), "keys")
+        new = verified(star_pairs(still_open, turn), nodes, docs)
+        # components only grow, so a key at which they no longer meet stays closed
+        keys = still_open.select("key", "node", "n", "at") if turn else shared_keys(nodes, nodes)
         if new.isEmpty():
             break
         links = links.union(new)
         joined = components(links)
-        keys = shared_keys(nodes, nodes)
-    rest = verified(all_pairs(saved(open_keys(shared_keys(nodes, nodes), joined), "keys")), nodes, docs)
+    rest = verified(all_pairs(saved(open_keys(keys, joined), "keys")), nodes, docs)
     return joined if rest.isEmpty() else components(links.union(rest))
 
 

@@ -56,6 +56,24 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def saved_in_small_batches(df: DataFrame, label: str) -> DataFrame:
+    """``saved``, with at most 4 MB of rows, or one longer row, on the way to a Python worker at once.
+
+    Whole texts and shingle sets otherwise fill batches of 64 MB, which each task holds
+    several times outside the heap. The session's own setting is put back afterwards.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_BYTES)
+    conf.set(BATCH_BYTES, "4m")
+    try:
+        return saved(df, label)
+    finally:
+        conf.set(BATCH_BYTES, before)
+
+
 def spare_name(df: DataFrame, base: str) -> str:
     """``base``, or ``base`` with underscores where ``df`` has such a column."""
     taken = {c.lower() for c in df.columns}
