@@ -22,6 +22,8 @@ LEARN_FROM, RETURN_FROM = dt.date(2021, 7, 1), dt.date(2021, 10, 1)
 MANY_RIDES, SMOOTHING = 40, 10
 # Base-2 logarithm of the riders that a summary holds exactly; larger numbers are estimated from a sample of that size.
 SUMMARY_SIZE = 16
+# Tasks that count the rides of one split of the input.
+PARTS_PER_SPLIT = 8
 # Routes compared with each other in one task.
 ROUTE_BLOCK = 16
 
@@ -49,19 +51,36 @@ def ridership_rollup(rides: DataFrame) -> DataFrame:
     """Stop traffic and distinct riders per year, route and stop, with all subtotals.
 
     ``level`` tells which columns a row is grouped by, so that a missing alighting stop is not
-    taken for a subtotal. Traffic is counted per card before the levels multiply the rows.
+    taken for a subtotal. Each card counts at one of its rows per group of a level, so riders
+    add up like traffic, and subtotals come from the small table of years, routes and stops.
     """
-    ends = rides.select(F.year("ride_date").alias("year"), "route_id", F.explode(F.array("board_stop", "alight_stop")).alias("stop_id"), "card_id")
-    counted = ends.groupBy("year", "route_id", "stop_id", "card_id").agg(F.count(F.lit(1)).alias("traffic"))
+    # a heavy card is spread over its days; small parts keep the counts per card small
+    parts = max(1, rides.rdd.getNumPartitions()) * PARTS_PER_SPLIT
+    spread = rides.select("card_id", "ride_date", "route_id", "board_stop", "alight_stop").repartition(parts, "card_id", "ride_date")
+    ends = spread.select(F.year("ride_date").alias("year"), "route_id", F.explode(F.array("board_stop", "alight_stop")).alias("stop_id"), "card_id")
+    counted = ends.groupBy("year", "route_id", "stop_id", "card_id").agg(F.count(F.lit(1)).alias("traffic")).repartition(parts, "card_id")
+    card = Window.partitionBy("card_id").orderBy("year", "route_id", "stop_id")
+    new = lambda column: ~F.col(column).eqNullSafe(F.lag(column).over(card))
+    first = F.row_number().over(card) == 1
+    firsts = {
+        "route_stop": F.lit(True),
+        "route": first | new("year") | new("route_id"),
+        "stop": F.row_number().over(Window.partitionBy("card_id", "year", "stop_id").orderBy("route_id")) == 1,
+        "year": first | new("year"),
+        "total": first,
+    }
+    marked = counted.select("*", *[(is_first & F.col("card_id").isNotNull()).cast("long").alias(f"{level}_riders") for level, is_first in firsts.items()])
+    riders = [F.sum(f"{level}_riders").alias(f"{level}_riders") for level in firsts]
+    small = marked.groupBy("year", "route_id", "stop_id").agg(F.sum("traffic").alias("traffic"), *riders)
     year, route, stop = (F.col(c) for c in ("year", "route_id", "stop_id"))
-    grouped = counted.groupingSets([[year, route, stop], [year, route], [year, stop], [year], []], year, route, stop).agg(
-        F.grouping_id().alias("left_out"), F.sum("traffic").alias("traffic_count"), F.count_distinct("card_id").alias("rider_count")
+    grouped = small.groupingSets([[year, route, stop], [year, route], [year, stop], [year], []], year, route, stop).agg(
+        F.grouping_id().alias("left_out"), F.sum("traffic").alias("traffic_count"), *riders
     )
     # one bit for each of year, route and stop that a level leaves out
-    level = F.when(F.col("left_out") == 0b000, "route_stop").when(F.col("left_out") == 0b001, "route").when(F.col("left_out") == 0b010, "stop")
-    return grouped.select(
-        level.when(F.col("left_out") == 0b011, "year").otherwise("total").alias("level"), "year", "route_id", "stop_id", "traffic_count", "rider_count"
-    )
+    left_out = dict(zip(firsts, (0b000, 0b001, 0b010, 0b011, 0b111)))
+    of_level = lambda value: F.coalesce(*[F.when(F.col("left_out") == bits, value(level)) for level, bits in left_out.items()])
+    rider_count = of_level(lambda level: F.col(f"{level}_riders")).alias("rider_count")
+    return grouped.select(of_level(F.lit).alias("level"), "year", "route_id", "stop_id", "traffic_count", rider_count)
 
 
 class RouteRiders:

@@ -53,6 +53,18 @@ def test_missing_stops_are_no_subtotals(spark):
     assert R.ridership_rollup(rides_of(spark, [])).count() == 0
 
 
+def test_subtotals_do_not_multiply_the_rows_of_cards(spark):
+    day = dt.date(2020, 5, 1)
+    rides = [(c, day, r, b, a) for c, r, b, a in [(None, 7, 10, 11), (1, None, 10, 10), (1, 7, 10, None), (1, 8, 10, 11), (2, 8, 11, 10)]]
+    found = R.ridership_rollup(rides_of(spark, rides))
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in found.collect()}
+    assert rows["total", None, None, None] == (10, 2) and rows["stop", 2020, None, 10] == (6, 2) and rows["route", 2020, 7, None] == (4, 1)
+    assert rows["route_stop", 2020, 7, 11] == (1, 0) and rows["route", 2020, None, None] == (2, 1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("card_id" in line for line in expanded)
+
+
 def test_shared_riders_are_close_to_exact_counts(spark, data_root):
     path = f"{data_root}/sf0.1"
     found = {(r["route_a"], r["route_b"]): (r["shared_riders"], r["either_riders"]) for r in R.shared_riders_by_route_job(spark, path).collect()}
