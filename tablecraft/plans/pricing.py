@@ -28,6 +28,7 @@ CUTOFF = dt.date(2016, 1, 1)
 CATEGORIES = ("land_use", "city", "sold_as_vacant")
 PRIOR_SALES = 10  # weight of the trend against a category's own sales
 NUMBERS = ("acreage", "bedrooms", "year_built", "month")
+ROWS_PER_TASK = 100_000  # training rows that a task reads at once
 
 
 def price_features(clean: DataFrame) -> DataFrame:
@@ -63,12 +64,20 @@ def with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame
     return rows.fillna({f"{c}_effect": 0.0 for c in effects})
 
 
+def dealt_out(rows: DataFrame, count: int, parts: int) -> DataFrame:
+    """``rows`` in at least as many parts as their number asks for, so that more sales mean more tasks, not larger ones."""
+    wanted = -(-count // ROWS_PER_TASK)
+    return rows.repartition(wanted) if wanted > parts else rows
+
+
 def fit_price_model(train: DataFrame, seed: int = 7):
     """Fit the trend, the category effects and the forest on feature rows with a positive price."""
     rows = train.filter(F.col("sale_price") > 0).withColumn("log_price", F.log("sale_price"))
     # the yearly trend is two model coefficients from one global aggregate
     coef = rows.agg(
-        F.regr_slope("log_price", "years").alias("slope"), F.regr_intercept("log_price", "years").alias("intercept")
+        F.regr_slope("log_price", "years").alias("slope"),
+        F.regr_intercept("log_price", "years").alias("intercept"),
+        F.count(F.lit(1)).alias("sales"),
     ).first()
     trend = (coef.slope or 0.0, coef.intercept or 0.0)
     detrended = rows.withColumn("residual", F.col("log_price") - _trend_line(trend))
@@ -78,7 +87,7 @@ def fit_price_model(train: DataFrame, seed: int = 7):
     forest = RandomForestRegressor(labelCol="residual", featuresCol="features", numTrees=60, maxDepth=10,
                                    maxBins=128, minInstancesPerNode=2, seed=seed)
     # the trees pass over their rows once per level, so these are stored
-    ready = with_effects(detrended, effects).select("residual", *inputs).checkpoint()
+    ready = dealt_out(with_effects(detrended, effects).select("residual", *inputs), coef.sales, train.rdd.getNumPartitions()).checkpoint()
     return Pipeline(stages=[assembler, forest]).fit(ready), trend, effects
 
 

@@ -34,6 +34,18 @@ def _direct_fit(ys):
     return np.average(ys, weights=weights), slope, level
 
 
+def test_more_sales_train_in_more_tasks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pricing, "ROWS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(pricing.Pipeline, "fit", lambda self, rows: seen.append((rows.count(), rows.rdd.getNumPartitions())))
+    sales = spark.range(0, 200, 1, 1).selectExpr(
+        "id AS unique_id", "100000D + id AS sale_price", "date_add(DATE'2014-01-01', CAST(id AS INT)) AS sale_day", "'HOUSE' AS land_use",
+        "'X' AS property_city", "'No' AS sold_as_vacant", "1D AS acreage", "3 AS bedrooms", "1980 AS year_built",
+    )
+    pricing.fit_price_model(pricing.price_features(sales))
+    assert seen == [(200, 20)]
+
+
 def test_forecast_matches_direct_fit(spark):
     d0 = dt.datetime(2021, 3, 1)
     rows = []
