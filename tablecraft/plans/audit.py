@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegralType, StringType, StructField, TimestampNTZType
 
 from tablecraft.functions import expressions as X
 from tablecraft.plans.cleaning import SALE_KEYS, VACANT_ANSWERS
@@ -27,49 +27,68 @@ def id_kind(column: str) -> str | None:
     return next((kind for kind, columns in ID_COLUMNS.items() if column in columns), None)
 
 
-def _values(table: str, df: DataFrame) -> DataFrame:
-    """One row per cell: the table, the column, the kind of id that it holds and the value as text."""
-    exact = lambda f: (F.col(f.name) + 0.0 if isinstance(f.dataType, DoubleType) else F.col(f.name)).cast("string")  # one zero, not two
-    cells = [
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(id_kind(f.name)).cast("string").alias("kind"), exact(f).alias("value"), F.lit(isinstance(f.dataType, StringType)).alias("is_text"))
-        for f in df.schema
-    ]
-    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("cell")).select("table_name", "cell.*")
+def _values(df: DataFrame, places: dict[str, tuple[int, int]]) -> DataFrame:
+    """One row per cell: the domain and place of its column, and the value as text, number or time."""
+
+    def cell(field: StructField) -> Column:
+        value, kind = F.col(field.name), field.dataType
+        text = number = moment = F.lit(None)
+        if isinstance(kind, IntegralType):
+            number = value
+        elif isinstance(kind, DateType):
+            number = F.unix_date(value)
+        elif isinstance(kind, TimestampNTZType):
+            moment = value
+        else:
+            text = value + 0.0 if isinstance(kind, DoubleType) else value  # one zero, not two
+        domain, place = places[field.name]
+        typed = text.cast("string").alias("text"), number.cast("bigint").alias("number"), moment.cast("timestamp_ntz").alias("moment")
+        return F.struct(F.lit(domain).alias("domain"), F.lit(place).alias("place"), *typed)
+
+    return df.select(F.explode(F.array(*[cell(f) for f in df.schema])).alias("cell")).select("cell.*")
 
 
 def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Missing, blank, distinct and overlong values and broken references of every column.
 
-    Every table is read once and turned into (column, value) rows, which are counted per value
-    before they are shuffled. Ids of one kind then meet the ids of their register by value, so references
-    need no join. All counts are exact.
+    Every table is read once and turned into one row per cell. Columns with ids of one kind share a
+    domain, others have their own. Cells are counted per domain and value, with one count for each
+    column of the domain, so ids meet those of their register without a join and each value is
+    shuffled once. All counts are exact.
     """
-    cells = reduce(DataFrame.union, (_values(name, df) for name, df in tables.items()))
-    column = ["table_name", "column_name", "is_text"]
-    counted = cells.groupBy(*column, "kind", "value").agg(F.count(F.lit(1)).alias("n"))
-    registers = [(F.col("table_name") == t) & (F.col("column_name") == c) for t, c in REGISTERS.values()]
-    # columns without ids keep to themselves
-    apart = F.coalesce("kind", F.concat_ws(".", "table_name", "column_name"))
-    met = counted.groupBy(apart.alias("apart"), "kind", "value").agg(
-        F.collect_list(F.struct(*column, "n")).alias("columns"), F.bool_or(reduce(Column.__or__, registers)).alias("registered")
-    )
-    each = met.select("kind", "value", "registered", F.explode("columns").alias("c")).select("c.*", "kind", "value", "registered")
-    number = lambda condition, n="n": F.coalesce(F.sum(F.when(condition, F.col(n))), F.lit(0))
-    known = F.col("value").isNotNull()
-    found = each.groupBy("table_name", "column_name").agg(
+    columns = [(t, f.name, isinstance(f.dataType, StringType), id_kind(f.name)) for t, df in tables.items() for f in df.schema]
+    domains: dict[str, list[tuple[str, str]]] = {}
+    for table, name, _, kind in columns:
+        domains.setdefault(kind or f"{table}.{name}", []).append((table, name))
+    places = {column: (d, p) for d, members in enumerate(domains.values()) for p, column in enumerate(members)}
+    cells = reduce(DataFrame.union, (_values(df, {f.name: places[t, f.name] for f in df.schema}) for t, df in tables.items()))
+    counts = [F.count(F.when(F.col("place") == p, 1)).alias(f"n{p}") for p in range(max(map(len, domains.values())))]
+    counted = cells.groupBy("domain", "text", "number", "moment").agg(*counts)
+    registers = [places[r] for r in REGISTERS.values() if r in places]
+    registered = reduce(Column.__or__, [(F.col("domain") == d) & (F.col(f"n{p}") > 0) for d, p in registers], F.lit(False))
+    each = F.explode(F.array(*[F.struct(F.lit(p).alias("place"), F.col(f"n{p}").alias("n")) for p in range(len(counts))])).alias("c")
+    known = F.col("text").isNotNull() | F.col("number").isNotNull() | F.col("moment").isNotNull()
+    met = counted.select("domain", "text", known.alias("known"), registered.alias("registered"), each).select("*", "c.*").where("n > 0")
+    number = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    found = met.groupBy("domain", "place").agg(
         F.sum("n").alias("row_count"),
-        number(~known).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(F.bool_or("is_text"), number(F.trim("value") == "")).alias("blank_count"),
-        F.when(F.bool_or("is_text"), F.max(F.length("value"))).alias("longest_text"),
-        F.when(F.max("kind").isNotNull(), number(known & ~F.col("registered"))).alias("unmatched_count"),
+        number(~F.col("known")).alias("null_count"),
+        F.count_if("known").alias("distinct_count"),
+        number(F.trim("text") == "").alias("blank_count"),
+        F.max(F.length("text")).alias("longest_text"),
+        number(F.col("known") & ~F.col("registered")).alias("unmatched_count"),
     )
     # tables without rows are listed too
-    listed = [(t, f.name, isinstance(f.dataType, StringType), id_kind(f.name) is not None) for t, df in tables.items() for f in df.schema]
-    every = cells.sparkSession.createDataFrame(listed, "table_name STRING, column_name STRING, is_text BOOLEAN, is_id BOOLEAN")
-    zero = lambda name, where=None: F.coalesce(name, F.lit(0) if where is None else F.when(F.col(where), 0)).alias(name)
-    return every.join(found, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", zero("row_count"), zero("null_count"), zero("distinct_count"), zero("blank_count", "is_text"), "longest_text", zero("unmatched_count", "is_id")
+    listed = [(t, name, is_text, kind is not None, *places[t, name]) for t, name, is_text, kind in columns]
+    every = cells.sparkSession.createDataFrame(listed, "table_name STRING, column_name STRING, is_text BOOLEAN, is_id BOOLEAN, domain INT, place INT")
+    zero = lambda name, where=F.lit(True): F.when(where, F.coalesce(name, F.lit(0))).alias(name)
+    return every.join(found, ["domain", "place"], "left").select(
+        "table_name",
+        "column_name",
+        *[zero(c) for c in ("row_count", "null_count", "distinct_count")],
+        zero("blank_count", F.col("is_text")),
+        F.when(F.col("is_text"), F.col("longest_text")).alias("longest_text"),
+        zero("unmatched_count", F.col("is_id")),
     )
 
 

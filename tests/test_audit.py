@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -44,6 +45,14 @@ def test_audit_reads_each_table_once_and_lists_empty_ones(spark):
     assert rows["bus_services", "operator_code"] == (0, 0, 0, 0, None, None)
 
 
+def test_audit_shuffles_each_value_once(spark):
+    cards = spark.createDataFrame([(1, None, 2, "adult"), (3, dt.date(2024, 1, 1), 1, "")], schema_of("fare_cards"))
+    found = A.audit_tables({"fare_cards": cards})
+    assert {r["column_name"]: r["unmatched_count"] for r in found.collect()} == {"card_id": 0, "expiry": None, "old_card_id": 1, "card_type": None}
+    plan = found._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\b(?:text|value)#", plan)) == 1
+
+
 def test_records_without_a_duplicate_row_are_the_cleaned_table(spark, sf):
     sales = read_table(spark, sf, "housing_records")
     log = A.cleaning_change_log(sales)
