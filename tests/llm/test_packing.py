@@ -101,3 +101,13 @@ def test_word_encoder_forgets_and_learns_again(monkeypatch):
         texts = [sentence(rng, 4, "abc") for _ in range(3)]
         expected = [b"".join(i.to_bytes(4, "little") for i in plain.encode(t, add_special_tokens=False).ids) for t in texts]
         assert encoder.encode(texts) == expected and len(encoder.known) + len(encoder.older) <= 20 + 24
+
+
+def test_words_before_a_stop_are_learned_once():
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        encoder, plain = WordEncoder(file.read()), Tokenizer.from_file(path)
+    texts = ["stone stone. stone, stone", "İ. ẋ. H̱, it's. 3.5, a...b é., ÿ.'s ,. <|endoftext|>.", ""]
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.encode(texts) == [b"".join(i.to_bytes(4, "little") for i in ids) for ids in expected]
+    assert [w for w in encoder.known if "stone" in w] == ["stone"]
