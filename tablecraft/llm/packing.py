@@ -58,6 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> Dat
                         rows.append((doc, piece, start // 4, length, crc32(own), part, seen[length]))
                         seen[length] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), ARROW)], names=NAMES)
+        encoder.forget()  # the worker process lives on and runs other steps
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

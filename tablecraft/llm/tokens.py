@@ -93,6 +93,12 @@ class WordEncoder:
             self.known, self.older = {}, self.known
         return [ids[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
 
+    def forget(self) -> None:
+        """Give the memory of all words back to the system."""
+        self.known, self.older = {}, {}
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:

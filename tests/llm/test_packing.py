@@ -6,10 +6,11 @@ from itertools import combinations
 from struct import pack
 from zlib import crc32
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tablecraft.llm import packing, tokens
-from tablecraft.llm.tokens import WordEncoder
+from tablecraft.llm.tokens import WordEncoder, word_encoder
 from tests.llm.conftest import sentence
 
 
@@ -111,3 +112,18 @@ def test_words_before_a_stop_are_learned_once():
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert encoder.encode(texts) == [b"".join(i.to_bytes(4, "little") for i in ids) for ids in expected]
     assert [w for w in encoder.known if "stone" in w] == ["stone"]
+
+
+def test_workers_forget_the_words_of_finished_tasks(spark):
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+
+    def remembered(batches):
+        for batch in batches:
+            encoder = word_encoder(definition)
+            yield pa.RecordBatch.from_arrays([pa.array([len(encoder.known) + len(encoder.older)] * len(batch))], names=["words"])
+
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('some words of document ', id) AS text")
+    assert packing.cut_pieces(docs, path).count() == 40
+    assert {r["words"] for r in spark.range(40).mapInArrow(remembered, "words BIGINT").collect()} == {0}
