@@ -35,3 +35,17 @@ def test_paths_stars_and_repeats(spark):
 
 def test_no_links(spark):
     assert found(spark, []) == {}
+
+
+def test_links_are_kept_in_few_files(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = components(spark.range(200).selectExpr("2 * id AS a", "2 * id + 1 AS b"))
+        assert found.count() == 400
+        assert len(found.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
