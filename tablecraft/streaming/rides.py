@@ -8,7 +8,7 @@ are neither lost nor counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,8 +109,15 @@ def start_dedup_rides(rides: DataFrame, out: str, checkpoint: str, trigger: dict
 
 
 def earliest_copies(rides: DataFrame) -> DataFrame:
-    """One row per ride, with the time its first copy was received."""
-    return rides.groupBy(*RIDE_KEY).agg(F.min("received_at").alias("received_at"))
+    """One row per ride, with the time its first copy was received.
+
+    Nearly all rides are different, so combining them before the shuffle would hold almost
+    every row of a file in memory to no effect. Copies are sorted where they meet, by tap-on
+    time first, which alone tells most rides apart.
+    """
+    ride = Window.partitionBy("tap_on_at", *(c for c in RIDE_KEY if c != "tap_on_at"))
+    copy = F.row_number().over(ride.orderBy(F.col("received_at").asc_nulls_last()))
+    return rides.repartition(*RIDE_KEY).withColumn("copy", copy).where("copy = 1").select(*RIDE_KEY, "received_at")
 
 
 def read_dedup_rides(spark: SparkSession, out: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from tablecraft.plans import cleaning_sql, epidemic_sql
 from tablecraft.plans.cleaning import clean_sales
 from tablecraft.plans.journeys_sql import CARD_JOURNEYS_SQL
 from tablecraft.plans.transit import busiest_stops
-from tablecraft.sources.tables import read_table
+from tablecraft.sources.tables import read_table, schema_of
 from tablecraft.streaming import epidemic as se
 from tablecraft.streaming import housing as sh
 from tablecraft.streaming import jobs as J
@@ -97,6 +99,16 @@ def test_ride_streams_resume_after_stop(spark, data_root, tmp_path):
     assert_same_rows(sr.read_card_journeys(spark, f"{out}/d"), folder, CARD_JOURNEYS_SQL)
 
 
+def test_rides_are_combined_only_where_copies_meet(spark):
+    t = dt.datetime(2020, 5, 10, 8, 30)
+    ride = lambda card, stop, minutes: (card, t.date(), 1, stop, None, t, None if minutes is None else t + dt.timedelta(minutes=minutes))
+    rows = [ride(1, 10, 5), ride(1, 10, 2), ride(1, 10, 2), ride(1, None, 3), ride(None, 10, None), ride(None, 10, 4), ride(2, 10, None), (None,) * 7, (None,) * 7]
+    found = sr.earliest_copies(spark.createDataFrame(rows, schema_of("card_rides")))
+    assert _bag(found) == sorted(rows_of_spark(spark.createDataFrame([rows[i] for i in (1, 3, 5, 6, 7)], found.schema)), key=repr)
+    steps = re.findall(r"Exchange|Aggregate|Sort|Window", found._jdf.queryExecution().executedPlan().initialPlan().toString())
+    assert steps.count("Exchange") == steps.count("Sort") == 1 and steps[-1] == "Exchange"
+
+
 def test_case_and_housing_streams_in_parts(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     cl, vl, hl = (str(tmp_path / n) for n in ("cases", "vacc", "housing"))
