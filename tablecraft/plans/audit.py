Audit of raw tables: times of day no longer fill the memory of tasks (audit_raw_tables)

Symptom: On large tables the audit spilled to disk, while reading tables and again while counting values.
Evidence: Nearly all times of day differ, yet every task kept them in wide groups: tables of 1.1 GB with Spark's default settings spilled 1341 MB (1194 MB per input GB).
Fix: Times of day are counted apart: shuffled without combining and spread over all shuffle partitions. Midnights, which stand for days or defaults and repeat, are still combined first. Results are the same.
Effect: at 1 GB of input CPU 692 -> 547 s, shuffle 1.13 -> 1.16 GB, spill 0.63 -> 0.00 GB, read 1.04 -> 1.59 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 2827 -> 2352 s, shuffle 6.88 -> 7.08 GB, spill 3.87 -> 0.00 GB, read 6.24 -> 9.55 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 695 -> 610 s, shuffle 1.13 -> 1.15 GB, spill 0.57 -> 0.00 GB, read 1.02 -> 1.57 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 885 -> 235 MB.

@@ -22,39 +22,59 @@ ID_COLUMNS = {
 }
 REGISTERS = {"stop": ("bus_stops", "stop_id"), "route": ("bus_services", "route_id"), "driver": ("drivers", "driver_id"), "card": ("fare_cards", "card_id")}
 
+TIME_OF_DAY = 1 << 40  # beyond the number of any day
+
 
 def id_kind(column: str) -> str | None:
     return next((kind for kind, columns in ID_COLUMNS.items() if column in columns), None)
 
 
 def _values(df: DataFrame, places: dict[str, tuple[int, int]]) -> DataFrame:
-    """One row per cell: the domain and place of its column, and the value as text, number or time."""
+    """One row per cell: the domain and place of its column, and the value as text or number.
+
+    Midnights are numbers as days are; all times of day are one number, their values are counted apart.
+    """
 
     def cell(field: StructField) -> Column:
         value, kind = F.col(field.name), field.dataType
-        text = number = moment = F.lit(None)
+        text = number = F.lit(None)
         if isinstance(kind, IntegralType):
             number = value
         elif isinstance(kind, DateType):
             number = F.unix_date(value)
         elif isinstance(kind, TimestampNTZType):
-            moment = value
+            number = F.when(value == X.midnight(value), F.unix_date(value.cast("date"))).when(value.isNotNull(), TIME_OF_DAY)
         else:
             text = value + 0.0 if isinstance(kind, DoubleType) else value  # one zero, not two
         domain, place = places[field.name]
-        typed = text.cast("string").alias("text"), number.cast("bigint").alias("number"), moment.cast("timestamp_ntz").alias("moment")
+        typed = text.cast("string").alias("text"), number.cast("bigint").alias("number")
         return F.struct(F.lit(domain).alias("domain"), F.lit(place).alias("place"), *typed)
 
     return df.select(F.explode(F.array(*[cell(f) for f in df.schema])).alias("cell")).select("cell.*")
 
 
+def _different_times(tables: list[tuple[DataFrame, dict[str, int]]]) -> DataFrame:
+    """How many different times of day the columns of each table have, by their domain.
+
+    Such times seldom repeat, unlike midnights, which stand for days or missing times. So they
+    are not combined before the shuffle, which would fill memory to no effect, and they are
+    spread over all shuffle partitions, as millions of them take few bytes there.
+    """
+    each = lambda domains: F.explode(F.array(*[F.struct(F.lit(d).alias("domain"), F.col(c).alias("moment")) for c, d in domains.items()]))
+    times = reduce(DataFrame.union, (df.select(each(domains).alias("time")).select("time.*") for df, domains in tables))
+    parts = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = times.where(F.col("moment") != X.midnight("moment")).repartition(parts, "moment", "domain")
+    return spread.distinct().groupBy("domain").agg(F.count("*").alias("times"))
+
+
 def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Missing, blank, distinct and overlong values and broken references of every column.
 
-    Every table is read once and turned into one row per cell. Columns with ids of one kind share a
+    Every table is turned into one row per cell. Columns with ids of one kind share a
     domain, others have their own. Cells are counted per domain and value, with one count for each
     column of the domain, so ids meet those of their register without a join and each value is
-    shuffled once. All counts are exact.
+    shuffled once. Times of day are counted apart, in a second scan of their columns only. All
+    counts are exact.
     """
     columns = [(t, f.name, isinstance(f.dataType, StringType), id_kind(f.name)) for t, df in tables.items() for f in df.schema]
     domains: dict[str, list[tuple[str, str]]] = {}
@@ -63,11 +83,11 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     places = {column: (d, p) for d, members in enumerate(domains.values()) for p, column in enumerate(members)}
     cells = reduce(DataFrame.union, (_values(df, {f.name: places[t, f.name] for f in df.schema}) for t, df in tables.items()))
     counts = [F.count(F.when(F.col("place") == p, 1)).alias(f"n{p}") for p in range(max(map(len, domains.values())))]
-    counted = cells.groupBy("domain", "text", "number", "moment").agg(*counts)
+    counted = cells.groupBy("domain", "text", "number").agg(*counts)
     registers = [places[r] for r in REGISTERS.values() if r in places]
     registered = reduce(Column.__or__, [(F.col("domain") == d) & (F.col(f"n{p}") > 0) for d, p in registers], F.lit(False))
     each = F.explode(F.array(*[F.struct(F.lit(p).alias("place"), F.col(f"n{p}").alias("n")) for p in range(len(counts))])).alias("c")
-    known = F.col("text").isNotNull() | F.col("number").isNotNull() | F.col("moment").isNotNull()
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
     met = counted.select("domain", "text", known.alias("known"), registered.alias("registered"), each).select("*", "c.*").where("n > 0")
     number = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
     found = met.groupBy("domain", "place").agg(
@@ -78,6 +98,11 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
         F.max(F.length("text")).alias("longest_text"),
         number(F.col("known") & ~F.col("registered")).alias("unmatched_count"),
     )
+    timed = [(df, {f.name: places[t, f.name][0] for f in df.schema if isinstance(f.dataType, TimestampNTZType)}) for t, df in tables.items()]
+    timed = [(df, domains) for df, domains in timed if domains]
+    if timed:
+        # all times of day were one value above
+        found = found.join(_different_times(timed), "domain", "left").withColumn("distinct_count", F.coalesce(F.col("distinct_count") - 1 + F.col("times"), "distinct_count"))
     # tables without rows are listed too
     listed = [(t, name, is_text, kind is not None, *places[t, name]) for t, name, is_text, kind in columns]
     every = cells.sparkSession.createDataFrame(listed, "table_name STRING, column_name STRING, is_text BOOLEAN, is_id BOOLEAN, domain INT, place INT")

@@ -53,6 +53,18 @@ def test_audit_shuffles_each_value_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*\b(?:text|value)#", plan)) == 1
 
 
+def test_audit_spreads_times_of_day_without_combining_them(spark):
+    noon, epoch = dt.datetime(2020, 5, 10, 12), dt.datetime(1970, 1, 1)
+    times = [(noon, None), (noon, None), (noon + dt.timedelta(microseconds=1), epoch), (epoch, epoch), (epoch, None), (None, noon.replace(hour=0))]
+    trips = spark.createDataFrame([(1, 1, "A", on.date() if on else None, on, off) for on, off in times], schema_of("bus_trips"))
+    found = A.audit_tables({"bus_trips": trips})
+    counts = {r["column_name"]: (r["row_count"], r["null_count"], r["distinct_count"], r["longest_text"]) for r in found.collect()}
+    assert counts["start_time"] == (6, 1, 3, None) and counts["end_time"] == (6, 3, 2, None) and counts["trip_date"] == (6, 1, 2, None)
+    plan = found._jdf.queryExecution().executedPlan().initialPlan().toString()
+    below = plan[re.search(r"Exchange hashpartitioning\(moment#", plan).end() :]
+    assert not re.match(r"[^\n]*\n[^\n]*Aggregate", below)
+
+
 def test_records_without_a_duplicate_row_are_the_cleaned_table(spark, sf):
     sales = read_table(spark, sf, "housing_records")
     log = A.cleaning_change_log(sales)
